@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepflow.operators.latest import latest_per_key
+from prepflow.plans import reference_sql as _R
 from prepflow.plans.etl import replay_output
 from prepflow.plans.history_reports import latest_history_rows
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, feed_lines, recipe_history
@@ -83,3 +84,25 @@ def current_recipes_upsert(spark: SparkSession, data_dir: str, run_date: str = "
     merge_current(spark, f"{base}/table", updates, f"{base}/staging-1")
     merge_current(spark, f"{base}/table", updates, f"{base}/staging-2")
     return read_current(spark, f"{base}/table").select(*OUTPUT_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating the current table after the merge.
+_VERSION_ORDER = ", ".join(
+    f'"{c}" DESC NULLS LAST'
+    for c in ("cookTime", "prepTime", "description", "name", "ingredients", "image", "recipeYield", "datePublished", "difficulty")
+)
+CURRENT_RECIPES_UPSERT_REFERENCE_SQL = f"""WITH {_R.RECIPES},
+upd AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {_R.OUTPUT_SELECT},
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) AS rn
+    FROM recipes WHERE url IS NOT NULL) WHERE rn = 1
+),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY date_of_execution DESC, {_VERSION_ORDER}) AS rn
+    FROM recipe_history WHERE url IS NOT NULL) WHERE rn = 1
+)
+SELECT * FROM upd
+UNION ALL
+SELECT * FROM cur WHERE url NOT IN (SELECT url FROM upd)"""

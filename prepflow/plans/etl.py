@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from prepflow.functions.json_lines import RECIPE_SCHEMA
 from prepflow.operators.feed_lines import LINE_KEY, feed_records, quarantine_lines
 from prepflow.operators.transforms import filter_keyword, transform_recipes
+from prepflow.plans import reference_sql as _R
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, feed_lines, with_minutes
 from prepflow.session import resolve_run_date, work_path
 from prepflow.sinks.catalog import append_table, ensure_external_table
@@ -295,3 +296,15 @@ def read_urls(
 ) -> DataFrame:
     """Records of JSON Lines URLs with ``feed_url`` and ``line_no`` (fetched once)."""
     return read_json_urls(spark, urls, work_dir, url_col=url_col, timeout=timeout)
+
+
+# Reference SQL (DuckDB) stating the results of the archive jobs above.
+
+ARCHIVE_REPLAY_ETL_REFERENCE_SQL = f"""WITH {_R.RECIPES}
+SELECT source_id, fetch_id, line_no, {_R.OUTPUT_SELECT} FROM recipes"""
+JSON_SCAN_QUARANTINE_REFERENCE_SQL = f"""WITH {_R.CLASSIFIED_LINES}
+SELECT source_id, fetch_id, line_no, value, k AS reason FROM classified WHERE k IN ('not_json', 'not_object')"""
+BACKFILL_RUNS_BY_FETCH_DATE_REFERENCE_SQL = f"""WITH {_R.RECIPES}
+SELECT name, ingredients, url, image, "cookTime", "recipeYield", "datePublished", "prepTime", description,
+       difficulty, CAST(timezone('UTC', fetched_at) AS DATE) AS date_of_execution
+FROM recipes"""

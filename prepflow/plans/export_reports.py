@@ -21,6 +21,7 @@ from prepflow.operators.transforms import (
     with_difficulty,
     with_execution_date,
 )
+from prepflow.plans import reference_sql as _R
 from prepflow.plans.tables import RUN_DATE, recipe_exports, search_terms
 
 DURATION_FIELDS = ("cookTime", "prepTime")
@@ -189,3 +190,70 @@ def duration_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for k in VALUE_CLASSES
     ]
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB) stating the results of the queries above.
+_DISTINCT_TEXTS = "(SELECT cookTime AS duration FROM recipe_exports UNION SELECT prepTime FROM recipe_exports)"
+DURATION_MINUTES_REFERENCE_SQL = f"SELECT duration, {_R.duration_minutes('duration')} AS minutes FROM {_DISTINCT_TEXTS}"
+DURATION_MINUTES_WRAPPED_REFERENCE_SQL = (
+    f"SELECT duration, {_R.duration_minutes('duration', True)} AS minutes FROM {_DISTINCT_TEXTS}"
+)
+TOTAL_MINUTES_REFERENCE_SQL = f"""
+SELECT export_file, line_no, prep_minutes, cook_minutes,
+       CAST(prep_minutes AS BIGINT) + CAST(cook_minutes AS BIGINT) AS total_minutes
+FROM (SELECT export_file, line_no, {_R.duration_minutes('"prepTime"')} AS prep_minutes,
+             {_R.duration_minutes('"cookTime"')} AS cook_minutes FROM recipe_exports)"""
+NORMALIZE_DURATIONS_REFERENCE_SQL = f"""
+SELECT * REPLACE ({_R.duration_minutes('"cookTime"')} AS "cookTime", {_R.duration_minutes('"prepTime"')} AS "prepTime")
+FROM recipe_exports"""
+DIFFICULTY_REFERENCE_SQL = f"""
+SELECT export_file, line_no, "prepTime", "cookTime",
+       {_R.difficulty('CAST("prepTime" AS BIGINT) + CAST("cookTime" AS BIGINT)')} AS difficulty
+FROM (SELECT export_file, line_no, {_R.duration_minutes('"prepTime"')} AS "prepTime",
+             {_R.duration_minutes('"cookTime"')} AS "cookTime" FROM recipe_exports)"""
+EXECUTION_DATE_REFERENCE_SQL = "SELECT export_file, line_no, DATE '2025-01-15' AS date_of_execution FROM recipe_exports"
+INGREDIENT_FILTER_REFERENCE_SQL = "SELECT * FROM recipe_exports WHERE contains(lower(ingredients), lower('beef'))"
+TRANSFORM_STAGE_REFERENCE_SQL = f"""
+SELECT *, {_R.difficulty('CAST("prepTime" AS BIGINT) + CAST("cookTime" AS BIGINT)')} AS difficulty,
+       DATE '2025-01-15' AS date_of_execution
+FROM ({NORMALIZE_DURATIONS_REFERENCE_SQL})"""
+SEARCH_TERM_MATCH_COUNTS_REFERENCE_SQL = """
+SELECT t.term_id, t.term, count(e.ingredients) AS records, count(DISTINCT e.url) AS recipes
+FROM search_terms t
+LEFT JOIN recipe_exports e ON contains(lower(e.ingredients), lower(t.term))
+GROUP BY t.term_id, t.term"""
+INGREDIENT_LINE_COUNTS_REFERENCE_SQL = """
+SELECT ingredient_line, count(*) AS occurrences, count(DISTINCT url) AS recipes
+FROM (
+  SELECT url, lower(trim(regexp_replace(piece, '\\r$', ''), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+         AS ingredient_line
+  FROM (SELECT url, unnest(string_split(ingredients, chr(10))) AS piece FROM recipe_exports
+        WHERE ingredients IS NOT NULL)
+)
+WHERE ingredient_line <> ''
+GROUP BY ingredient_line"""
+INVALID_DURATION_QUARANTINE_REFERENCE_SQL = f"""
+SELECT export_file, line_no, field, raw_value FROM (
+  SELECT export_file, line_no, 'cookTime' AS field, "cookTime" AS raw_value FROM recipe_exports
+  UNION ALL
+  SELECT export_file, line_no, 'prepTime' AS field, "prepTime" AS raw_value FROM recipe_exports
+) WHERE {_R.duration_minutes('raw_value')} IS NULL"""
+DURATION_FORMAT_PROFILE_REFERENCE_SQL = f"""
+WITH v AS (
+  SELECT 'cookTime' AS field, "cookTime" AS d FROM recipe_exports
+  UNION ALL SELECT 'prepTime', "prepTime" FROM recipe_exports
+),
+c AS (
+  SELECT field, CASE WHEN d IS NULL THEN 'null' WHEN d IN ('', 'PT') THEN 'empty'
+    WHEN {_R.duration_minutes('d')} IS NULL THEN 'invalid'
+    WHEN {_R.duration_minutes('d')} IS DISTINCT FROM {_R.duration_minutes('d', True)} THEN 'wrap_differs'
+    ELSE 'valid' END AS value_class FROM v
+),
+grid AS (
+  SELECT * FROM (VALUES ('cookTime'), ('prepTime')) f(field),
+                (VALUES ('null'), ('empty'), ('invalid'), ('wrap_differs'), ('valid')) k(value_class)
+)
+SELECT g.field, g.value_class, count(c.field) AS value_count
+FROM grid g LEFT JOIN c ON g.field = c.field AND g.value_class = c.value_class
+GROUP BY g.field, g.value_class"""
+DURATION_SQL_FUNCTION_REFERENCE_SQL = DURATION_MINUTES_REFERENCE_SQL

@@ -16,6 +16,7 @@ from prepflow.functions.json_lines import RECIPE_FIELDS, RECORD, clean_line, lin
 from prepflow.functions.text import contains_keyword
 from prepflow.operators.feed_lines import LINE_KEY, distinct_lines, line_report_classes, parse_records
 from prepflow.operators.latest import latest_per_key
+from prepflow.plans import reference_sql as _R
 from prepflow.plans.tables import archive_recipes, feed_fetches, feed_lines, feed_sources, recipe_exports, with_minutes
 from prepflow.functions.durations import duration_minutes
 
@@ -267,3 +268,83 @@ def export_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("r")
     ).select("r.category", "r.urls")
+
+
+# Reference SQL (DuckDB) stating the results of the reports above.
+DIFFICULTY_SUMMARY_REFERENCE_SQL = f"""WITH {_R.RECIPES}
+SELECT difficulty, count(*) AS recipes, CAST(sum(total) AS BIGINT) AS total_minutes FROM recipes GROUP BY difficulty"""
+DIFFICULTY_SUMMARY_WRAPPED_REFERENCE_SQL = f"""WITH {_R.RECIPES_WRAPPED}
+SELECT difficulty, count(*) AS recipes, CAST(sum(total) AS BIGINT) AS total_minutes FROM recipes GROUP BY difficulty"""
+KEYWORD_DIFFICULTY_SUMMARY_REFERENCE_SQL = f"""WITH {_R.RECIPES}
+SELECT difficulty, count(*) AS recipes, CAST(sum(total) AS BIGINT) AS total_minutes FROM recipes
+WHERE contains(lower(ingredients), 'beef') GROUP BY difficulty"""
+PUBLISH_YEAR_DIFFICULTY_REFERENCE_SQL = f"""WITH {_R.RECIPES}
+SELECT CASE WHEN regexp_full_match("datePublished", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(year(try_strptime("datePublished", '%Y-%m-%d')) AS INTEGER) END AS pub_year,
+       difficulty, count(*) AS recipes
+FROM recipes GROUP BY 1, 2"""
+DIFFICULTY_MIX_BY_SOURCE_REFERENCE_SQL = f"""WITH {_R.RECIPES}
+SELECT source_id, difficulty, count(*) AS recipes,
+       count(*) / sum(count(*)) OVER (PARTITION BY source_id) AS share
+FROM recipes GROUP BY source_id, difficulty"""
+MALFORMED_LINE_REPORT_REFERENCE_SQL = f"""WITH {_R.CLASSIFIED_LINES}
+SELECT source_id, count(*) AS lines, count(*) FILTER (WHERE k = 'record') AS records,
+       count(*) FILTER (WHERE k = 'blank') AS blank,
+       count(*) FILTER (WHERE k NOT IN ('record', 'blank')) AS malformed,
+       count(*) FILTER (WHERE k NOT IN ('record', 'blank')) / count(*) AS malformed_share
+FROM classified GROUP BY source_id"""
+DUPLICATE_LINE_REPORT_REFERENCE_SQL = """
+SELECT source_id, count(*) AS row_count, count(DISTINCT (fetch_id, line_no)) AS lines,
+       count(*) - count(DISTINCT (fetch_id, line_no)) AS repeated, count(DISTINCT fetch_id) AS fetches
+FROM feed_lines GROUP BY source_id"""
+FEED_SOURCE_HEALTH_REFERENCE_SQL = """
+SELECT s.source_id, s.url, s.active, count(f.fetch_id) AS fetches,
+       count(*) FILTER (WHERE f.status = 200) AS ok,
+       count(*) FILTER (WHERE f.status = 304) AS not_modified,
+       count(f.fetch_id) - count(*) FILTER (WHERE f.status = 200) - count(*) FILTER (WHERE f.status = 304) AS failed,
+       max(f.requested_at) FILTER (WHERE f.status = 200) AS last_ok_at,
+       CASE WHEN count(f.fetch_id) > 0 THEN count(*) FILTER (WHERE f.status = 200) / count(f.fetch_id) END
+         AS success_rate
+FROM feed_sources s LEFT JOIN feed_fetches f ON s.source_id = f.source_id
+GROUP BY s.source_id, s.url, s.active"""
+SCHEMA_DRIFT_REPORT_REFERENCE_SQL = f"""WITH {_R.CLASSIFIED_LINES},
+keyed AS (
+  SELECT source_id, c, unnest(json_keys(c)) AS json_key FROM classified WHERE k = 'record'
+),
+typed AS (
+  SELECT source_id, json_key,
+         CASE json_type(c, '$."' || replace(json_key, '"', '\\"') || '"')
+           WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+           WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS value_type
+  FROM keyed
+)
+SELECT source_id, json_key, value_type, count(*) AS lines,
+       json_key IN ({", ".join("'" + f + "'" for f in _R.RECIPE_FIELDS)}) AND value_type IN ('string', 'null') AS expected
+FROM typed GROUP BY 1, 2, 3"""
+RECIPE_REFETCH_CHANGES_REFERENCE_SQL = f"""WITH {_R.RECORDS}
+SELECT url, count(*) AS records,
+       count(DISTINCT ({", ".join('"' + f + '"' for f in _R.RECIPE_FIELDS)})) AS versions,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM records WHERE url IS NOT NULL GROUP BY url HAVING count(*) >= 2"""
+SLOWEST_RECIPES_TOP_K_REFERENCE_SQL = f"""WITH {_R.RECIPES},
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) AS rn
+  FROM recipes WHERE url IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, url ASC) AS INTEGER) AS position, url, name,
+       total AS total_minutes
+FROM latest WHERE rn = 1 AND total IS NOT NULL
+ORDER BY total DESC, url ASC LIMIT 100"""
+EXPORT_FEED_OVERLAP_REFERENCE_SQL = f"""WITH {_R.RECORDS},
+e AS (SELECT DISTINCT url, {_R.duration_minutes('"cookTime"')} AS m FROM recipe_exports WHERE url IS NOT NULL),
+f AS (SELECT DISTINCT url, {_R.duration_minutes('"cookTime"')} AS m FROM records WHERE url IS NOT NULL),
+eu AS (SELECT DISTINCT url FROM e), fu AS (SELECT DISTINCT url FROM f),
+differs AS (
+  SELECT url FROM (SELECT * FROM e EXCEPT SELECT * FROM f)
+  UNION SELECT url FROM (SELECT * FROM f EXCEPT SELECT * FROM e)
+)
+SELECT 'exports_only' AS category, (SELECT count(*) FROM eu WHERE url NOT IN (SELECT url FROM fu)) AS urls
+UNION ALL SELECT 'feeds_only', (SELECT count(*) FROM fu WHERE url NOT IN (SELECT url FROM eu))
+UNION ALL SELECT 'both', (SELECT count(*) FROM eu WHERE url IN (SELECT url FROM fu))
+UNION ALL SELECT 'both_cook_differs',
+  (SELECT count(*) FROM eu WHERE url IN (SELECT url FROM fu) AND url IN (SELECT url FROM differs))"""

@@ -122,3 +122,31 @@ def read_history_slice(
     return history.where(
         (F.col("difficulty") == difficulty) & F.col("date_of_execution").between(F.lit(start), F.lit(end))
     )
+
+
+# Reference SQL (DuckDB) stating the results of the history queries above.
+_ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in VERSION_ORDER)
+HISTORY_DISTINCT_ROWS_REFERENCE_SQL = "SELECT DISTINCT * FROM recipe_history"
+HISTORY_LATEST_PER_URL_REFERENCE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY date_of_execution DESC, {_ORDER}) AS rn
+  FROM recipe_history WHERE url IS NOT NULL
+) WHERE rn = 1"""
+HISTORY_DIFFICULTY_BY_RUN_DATE_REFERENCE_SQL = """
+SELECT date_of_execution, difficulty, count(*) AS row_count, count(DISTINCT url) AS recipes,
+       CAST(sum(CAST("prepTime" AS BIGINT) + CAST("cookTime" AS BIGINT)) AS BIGINT) AS total_minutes
+FROM recipe_history GROUP BY 1, 2"""
+HISTORY_RUN_DIFF_REFERENCE_SQL = """
+WITH d AS (SELECT DISTINCT date_of_execution AS d FROM recipe_history ORDER BY d DESC LIMIT 2),
+b AS (SELECT max(d) AS d FROM d), a AS (SELECT min(d) AS d FROM d),
+ra AS (SELECT DISTINCT * EXCLUDE (date_of_execution) FROM recipe_history
+       WHERE date_of_execution = (SELECT d FROM a) AND url IS NOT NULL),
+rb AS (SELECT DISTINCT * EXCLUDE (date_of_execution) FROM recipe_history
+       WHERE date_of_execution = (SELECT d FROM b) AND url IS NOT NULL),
+ua AS (SELECT DISTINCT url FROM ra), ub AS (SELECT DISTINCT url FROM rb),
+diff AS (SELECT url FROM (SELECT * FROM ra EXCEPT SELECT * FROM rb)
+         UNION SELECT url FROM (SELECT * FROM rb EXCEPT SELECT * FROM ra))
+SELECT url, CASE WHEN url NOT IN (SELECT url FROM ua) THEN 'added'
+                 WHEN url NOT IN (SELECT url FROM ub) THEN 'removed'
+                 WHEN url IN (SELECT url FROM diff) THEN 'changed' ELSE 'same' END AS status
+FROM (SELECT url FROM ua UNION SELECT url FROM ub)"""

@@ -76,12 +76,16 @@ def append_table(df: DataFrame, database: str, table: str) -> None:
     New partitions are registered; a column the table lacks is rejected
     before anything is written.
     """
-    target = spark_table_columns(df.sparkSession, database, table)
+    spark = df.sparkSession
+    name = table_ident(database, table)
+    columns = spark.catalog.listColumns(name)
+    target = [c.name for c in columns]
     extra = [c for c in df.columns if c not in target]
     if extra:
         raise ValueError(f"columns not in {database}.{table}: {extra}")
-    df.write.format("parquet").mode("append").saveAsTable(f"{quote_ident(database)}.{quote_ident(table)}")
-
+    parts = [c.name for c in columns if c.isPartition]
+    writer = df.write.format("parquet").mode("append")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.saveAsTable(name)
 
-def spark_table_columns(spark: SparkSession, database: str, table: str) -> list[str]:
-    return spark.table(table_ident(database, table)).columns
