@@ -4,9 +4,11 @@ The archive arrives as Parquet files of lines.  Every stream here
 
 * reads the lines with a declared schema, in file order,
 * drops re-delivered lines with ``dropDuplicatesWithinWatermark`` on
-  ``(fetch_id, line_no)``: state is kept only for the lateness bound (7 days
-  of ``fetched_at`` by default), so it does not grow without limit, and a
-  line arriving within that bound of the newest line seen is never dropped,
+  ``(fetch_id, line_no)``.  The watermark is on the arrival time of each
+  micro-batch, not on ``fetched_at``: a key's state is kept for the repeat
+  bound (7 days by default) after its first arrival, so state does not grow
+  without limit, and no line is ever dropped for arriving late.  Lines keep
+  their own ``fetched_at``, so late lines still land in their own hour,
 * keeps its progress and state in a checkpoint folder, so a stopped query
   resumes where it stopped without losing or repeating rows.
 
@@ -42,8 +44,14 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 def distinct_line_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each ``(fetch_id, line_no)`` once; repeats must arrive within ``lateness`` of fetch time."""
-    return lines.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
+    """Each ``(fetch_id, line_no)`` once; repeats must arrive within ``lateness`` of the first copy.
+
+    ``current_timestamp()`` is the micro-batch time, recorded in the
+    checkpoint, so a replayed batch sees the same value.
+    """
+    arrived = lines.withColumn("_arrived", F.current_timestamp())
+    distinct = arrived.withWatermark("_arrived", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
+    return distinct.drop("_arrived")
 
 
 def _run(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
