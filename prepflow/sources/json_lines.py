@@ -177,7 +177,8 @@ def read_json_lines_inferred(spark: SparkSession, path: str | list[str]) -> Data
         F.when(F.col("_class") == RECORD, F.from_json("_clean", schema)).alias("_rec"),
         F.when(F.col("_class") != RECORD, F.col("value")).alias("_corrupt_record"),
     )
-    return decoded.select(*[F.col("_rec")[f.name].alias(f.name) for f in schema.fields], "_corrupt_record")
+    # Star expansion keeps fields that differ only in case apart.
+    return decoded.select("_rec.*", "_corrupt_record")
 
 
 __all__ = [
