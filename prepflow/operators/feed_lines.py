@@ -58,11 +58,12 @@ def parse_records(
 ) -> DataFrame:
     """One row per record line: the ``keep`` columns and the decoded recipe fields.
 
-    Blank and malformed lines give no row.  Fields not listed in ``fields``
-    are pruned from the JSON decoder by the optimizer.
+    Blank and malformed lines give no row.  Only the listed ``fields`` are
+    decoded.
     """
     classified = classify_lines(lines, value_col).where(F.col("line_class") == RECORD)
-    decoded = classified.withColumn("_rec", decode_record("_clean", schema))
+    wanted = T.StructType([f for f in schema.fields if f.name in set(fields)])
+    decoded = classified.withColumn("_rec", decode_record("_clean", wanted))
     return decoded.select(*keep, *[F.col("_rec")[f].alias(f) for f in fields])
 
 
@@ -94,7 +95,10 @@ def feed_records(
     parsed = parse_records(lines, keep=key_cols, fields=fields)
     if where is not None:
         parsed = parsed.where(where)
-    return distinct_lines(parsed).select(*keep, *fields)
+    # Copies of a line are equal in every column, so a distinct over the kept
+    # columns (key included) removes them; grouping on the values themselves
+    # runs as a hash aggregate, with no sort.
+    return parsed.distinct().select(*keep, *fields)
 
 
 def line_report_classes(lines: DataFrame) -> DataFrame:

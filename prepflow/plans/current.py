@@ -76,13 +76,19 @@ def newest_feed_versions(spark: SparkSession, lines: DataFrame, run_date: str) -
     return latest.select(*OUTPUT_COLUMNS)
 
 
-def current_recipes_upsert(spark: SparkSession, data_dir: str, run_date: str = "2025-01-15") -> DataFrame:
-    """Start the current table from the history, merge the archive's newest versions twice, read back."""
+def current_recipes_upsert(
+    spark: SparkSession, data_dir: str, run_date: str = "2025-01-15", buckets: int = 16
+) -> DataFrame:
+    """Start the current table from the history, merge the archive's newest versions twice, read back.
+
+    ``buckets`` sets the merge granularity; size it so that one bucket holds
+    a few hundred megabytes of the current table.
+    """
     base = work_path(spark, "current")
-    create_current(latest_history_rows(recipe_history(spark, data_dir)), f"{base}/table")
+    create_current(latest_history_rows(recipe_history(spark, data_dir)), f"{base}/table", buckets)
     updates = newest_feed_versions(spark, feed_lines(spark, data_dir), run_date)
-    merge_current(spark, f"{base}/table", updates, f"{base}/staging-1")
-    merge_current(spark, f"{base}/table", updates, f"{base}/staging-2")
+    merge_current(spark, f"{base}/table", updates, f"{base}/staging-1", buckets)
+    merge_current(spark, f"{base}/table", updates, f"{base}/staging-2", buckets)
     return read_current(spark, f"{base}/table").select(*OUTPUT_COLUMNS)
 
 
