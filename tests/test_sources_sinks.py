@@ -16,6 +16,8 @@ from prepflow.sinks.catalog import append_table, ensure_external_table
 from prepflow.sinks.parquet import append_parquet, read_partitioned
 from prepflow.sources.json_lines import read_json_lines, read_json_lines_inferred
 
+# Made-up feed lines for the test; several are deliberately malformed
+# (truncated, wrapped in an array) or carry a byte-order mark and a carriage return.
 LINES = [
     '{"name": "a", "cookTime": "PT5M", "prepTime": "PT10M", "recipeYield": 4}',
     "",
