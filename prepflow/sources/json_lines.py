@@ -102,7 +102,7 @@ def infer_record_schema(spark: SparkSession, records: DataFrame, clean_col: str
     """Schema of the JSON objects in ``records`` (one aggregate pass over the data).
 
     Per top-level key the value types are collected with a distributed
-    aggregate; a key whose values are all objects becomes a struct, all
+    aggregate, and nested keys are merged in one more pass; a key whose values are all objects becomes a struct, all
     arrays an array, all integers ``bigint``, all numbers ``double``, all
     booleans ``boolean``, and any mixture or null-only key a string.  Keys are
     sorted by name.
@@ -110,28 +110,23 @@ def infer_record_schema(spark: SparkSession, records: DataFrame, clean_col: str
     typed = records.select(F.try_parse_json(F.col(clean_col)).alias("v")).selectExpr(
         "inline(transform(map_entries(cast(v AS map<string, variant>)), e -> struct(e.key AS k, schema_of_variant(e.value) AS t)))"
     )
-    per_key = typed.groupBy("k").agg(F.collect_set("t").alias("types"))
+    per_key = typed.groupBy("k").agg(F.collect_set("t").alias("types")).collect()
+    kinds_by_key = {row["k"]: {_kind(t) for t in row["types"]} - {"null"} for row in per_key}
+    nested_keys = [k for k, kinds in kinds_by_key.items() if len(kinds) == 1 and kinds <= {"object", "array"}]
+    nested = _merge_nested(records, nested_keys, clean_col)
     fields = []
-    for row in per_key.collect():
-        kinds = {_kind(t) for t in row["types"]} - {"null"}
-        if len(kinds) == 1:
-            kind = kinds.pop()
-            if kind in ("object", "array"):
-                merged = _merge_nested(spark, records, row["k"], clean_col)
-                dtype = merged if merged is not None else T.StringType()
-            elif kind == "integer":
-                dtype = T.LongType()
-            elif kind == "number":
-                dtype = T.DoubleType()
-            elif kind == "boolean":
-                dtype = T.BooleanType()
-            else:
-                dtype = T.StringType()
-        elif kinds == {"integer", "number"}:
+    for key, kinds in kinds_by_key.items():
+        if key in nested:
+            dtype = nested[key]
+        elif kinds == {"integer"}:
+            dtype = T.LongType()
+        elif kinds in ({"number"}, {"integer", "number"}):
             dtype = T.DoubleType()
+        elif kinds == {"boolean"}:
+            dtype = T.BooleanType()
         else:
             dtype = T.StringType()
-        fields.append(T.StructField(row["k"], dtype, True))
+        fields.append(T.StructField(key, dtype, True))
     fields.sort(key=lambda f: f.name)
     return T.StructType(fields)
 
@@ -153,15 +148,21 @@ def _kind(variant_type: str) -> str:
     return "string"
 
 
-def _merge_nested(spark: SparkSession, records: DataFrame, key: str, clean_col: str) -> T.DataType | None:
-    """Merged type of a nested key, from ``schema_of_variant_agg`` over its values."""
-    path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
-    row = records.select(
-        F.expr(f"schema_of_variant_agg(variant_get(try_parse_json({clean_col}), '{path}'))").alias("s")
-    ).first()
-    if row is None or row["s"] is None:
-        return None
-    return _variant_type_to_spark(row["s"])
+def _merge_nested(records: DataFrame, keys: list[str], clean_col: str) -> dict[str, T.DataType]:
+    """Merged types of nested keys, from ``schema_of_variant_agg``, all in one pass."""
+    if not keys:
+        return {}
+    parsed = F.try_parse_json(F.col(clean_col))
+    aggs = [
+        F.schema_of_variant_agg(F.try_variant_get(parsed, "$['" + k.replace("'", "\\'") + "']", "variant")).alias(f"k{i}")
+        for i, k in enumerate(keys)
+    ]
+    row = records.agg(*aggs).first()
+    out = {}
+    for i, k in enumerate(keys):
+        text = row[f"k{i}"] if row is not None else None
+        out[k] = _variant_type_to_spark(text) if text else T.StringType()
+    return out
 
 
 def read_json_lines_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
