@@ -23,6 +23,8 @@ from prepflow.operators.transforms import (
 )
 from prepflow.plans import reference_sql as _R
 from prepflow.plans.tables import RUN_DATE, recipe_exports, search_terms
+from prepflow.session import work_path
+from prepflow.sinks.parquet import append_parquet
 
 DURATION_FIELDS = ("cookTime", "prepTime")
 
@@ -139,19 +141,42 @@ def ingredient_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invalid_duration_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_durations(records: DataFrame, key: tuple[str, ...] = ("export_file", "line_no")) -> DataFrame:
     """Every (row, field) whose duration text cannot be converted, with the raw text."""
-    exports = recipe_exports(spark, data_dir)
-    stacked = exports.select(
-        "export_file",
-        "line_no",
+    stacked = records.select(
+        *key,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_value")) for c in DURATION_FIELDS])
         ).alias("f"),
-    ).select("export_file", "line_no", "f.field", "f.raw_value")
+    ).select(*key, "f.field", "f.raw_value")
     return stacked.where(~is_valid_duration("raw_value"))
 
 
+def load_with_quarantine(
+    records: DataFrame,
+    target: str,
+    quarantine: str,
+    run_date: str | _dt.date = RUN_DATE,
+    key: tuple[str, ...] = ("export_file", "line_no"),
+) -> None:
+    """Set invalid durations aside in their own table; load every row with NULL minutes for them.
+
+    Rows whose durations are invalid keep NULL minutes and difficulty
+    'unknown' in the main output, so the load never stops on bad text.
+    """
+    invalid_durations(records, key).write.mode("append").parquet(quarantine)
+    append_parquet(transform_recipes(records, run_date=run_date, on_invalid="null"), target)
+
+
+def invalid_duration_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports with a quarantine of invalid durations; return the quarantine table."""
+    base = work_path(spark, "duration-quarantine")
+    load_with_quarantine(recipe_exports(spark, data_dir), f"{base}/target", f"{base}/quarantine")
+    return spark.read.schema(
+        "export_file string, line_no int, field string, raw_value string"
+    ).parquet(f"{base}/quarantine")
+
+
 VALUE_CLASSES = ("null", "empty", "invalid", "wrap_differs", "valid")
 
 
