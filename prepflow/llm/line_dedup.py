@@ -101,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
         .select(bound(_lines(F.col("text")), lambda lines: F.transform("places", lambda p: F.struct(p["first"].alias("first"), _text_of(lines, p["first"]["start"], p["length"]).alias("kept")))).alias("found"))
         .select(F.explode_outer("found").alias("f"))
         .select("f.*")
-        .distinct()
+        .dropDuplicates(["first"])  # leaves the rows where the next join wants them
     )
     removals = repeats.join(kept, "first").groupBy("row_key").agg(F.collect_list(F.struct("start", "length", "kept")).alias("removals"))
 
