@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.session import work_path
+
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it.
@@ -51,3 +54,21 @@ def broadcast_if_small(rows: DataFrame, row_bytes: int, most: int = 32 * 2**20)
     Beyond that it is left to a shuffled join.
     """
     return F.broadcast(rows) if rows.count() * row_bytes <= most else rows
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is not None:  # else the session ended first, and its files stay
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a new folder of the shared one and read again, which cuts their lineage.
+
+    Takes far less disk than a checkpoint.  The folder is deleted when the Python process ends.
+    """
+    spark = rows.sparkSession
+    path = work_path(spark, label)
+    atexit.register(_delete, spark, path)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,13 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.llm.common import fold_of, hashed_share
+from prepflow.llm.common import fold_of, hashed_share, stored
 from prepflow.session import read_table
 
 #: Contexts: the 1 to 4 letters before, and all letters of the word so far; slots per context; rows a table is sent in.
 ORDERS, SLOTS, SLICES = 5, 2**19, 32
 #: Words of the documents that share one numbering (a longer document has its own).
-GROUP_WORDS = 3_000_000
+GROUP_WORDS = 4_500_000
 #: Bytes of words whose bits are worked on at once.
 BLOCK = 500_000
 _PRIME = np.uint64(0x100000001B3)
@@ -155,7 +156,7 @@ def _numbered(batches: Iterator[pd.DataFrame], kinds: int) -> Iterator[pd.DataFr
                 groups += 1
                 numbers, rows, train, size = _Numbers(), [], [], 0
             found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            rows.append((None if pd.isna(doc_id) else doc_id, bool(held), len(words), found.tobytes(), None, None))
+            rows.append((None if pd.isna(doc_id) else doc_id, bool(held), len(words), zlib.compress(found.tobytes(), 1), None, None))
             if not held:
                 train.append(found.astype(np.int64) * kinds + kind)
             size += len(words)
@@ -175,14 +176,14 @@ def _count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     tables[k] += np.bincount(slots[k] * 2 + bit, minlength=SLOTS * 2)
     if tables.any():
         for i, part in enumerate(tables.reshape(ORDERS * SLICES, -1)):
-            yield pd.DataFrame({"slice": [i], "counts": [part.tobytes()]})
+            yield pd.DataFrame({"slice": [i], "counts": [zlib.compress(part.tobytes(), 1)]})
 
 
 def _add_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for i, counts in zip(batch["slice"], batch["counts"]):
-            total[i] = total.get(i, 0) + np.frombuffer(counts, np.float32)
+            total[i] = total.get(i, 0) + np.frombuffer(zlib.decompress(counts), np.float32)
     for i, counts in total.items():
         yield pd.DataFrame({"slice": [i], "counts": [counts.tobytes()]})
 
@@ -221,12 +222,13 @@ def score_texts(docs: DataFrame, held_fold: int = 1, max_kinds: int = 8) -> Data
     names, kinds = [x.lang for x in common], len(common) + 1
     kind = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("lang")), F.lit(0)).cast("int")
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, numbers binary, words array<string>, learned array<bigint>, group_id bigint"
-    groups = docs.select("doc_id", "text", held.alias("held_out"), kind.alias("kind")).mapInPandas(lambda batches: _numbered(batches, kinds), schema).checkpoint()
+    groups = docs.select("doc_id", "text", held.alias("held_out"), kind.alias("kind")).mapInPandas(lambda batches: _numbered(batches, kinds), schema)
+    groups = stored(groups, "numbered-texts")
     counted = F.transform("words", lambda w, i: F.struct(i.alias("number"), w.alias("word"), F.slice("learned", i * kinds + 1, kinds).alias("learned")))
     lists = groups.where("words IS NOT NULL").select("group_id", F.explode_outer(counted).alias("w")).select(F.col("group_id").alias("table_id"), "w.*")
     by_kind = [F.sum(F.get("learned", F.lit(k))).alias(f"k{k}") for k in range(kinds)]
     words = lists.groupBy("word").agg(*by_kind).select("word", F.array(*[f"k{k}" for k in range(kinds)]).alias("by_kind"))
-    words = words.withColumn("learned", F.aggregate("by_kind", F.lit(0).cast("bigint"), lambda a, b: a + b)).checkpoint()
+    words = stored(words.withColumn("learned", F.aggregate("by_kind", F.lit(0).cast("bigint"), lambda a, b: a + b)), "word-counts")
     seen = F.col("learned") > 0
     totals = [F.coalesce(F.sum(F.get("by_kind", F.lit(k))), F.lit(0)).alias(f"k{k}") for k in range(kinds)]
     distinct, once, *sizes = words.agg(F.count_if(seen), F.count_if(F.col("learned") == 1), *totals).first()
@@ -240,11 +242,12 @@ def score_texts(docs: DataFrame, held_fold: int = 1, max_kinds: int = 8) -> Data
 
     spelling = words.where(~seen).withColumn("spelled", spelled("word")).unionByName(words.where(seen).withColumn("spelled", F.lit(-400.0)))
     scored = spelling.select("word", "by_kind", "spelled", F.octet_length("word").alias("bytes"))
-    looked_up = lists.select("table_id", "number", "word").join(scored, "word").select("table_id", "number", "by_kind", "spelled", "bytes")
+    looked_up = lists.select("table_id", "number", "word").join(scored, "word")
+    looked_up = looked_up.select("table_id", "number", *[F.get("by_kind", F.lit(k)).alias(f"k{k}") for k in range(kinds)], "spelled", "bytes")
 
     def add_up(texts: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("number")
-        by_kind, size = np.array(table["by_kind"].tolist(), np.float64), table["bytes"].to_numpy()
+        by_kind, size = table[[f"k{k}" for k in range(kinds)]].to_numpy(np.float64), table["bytes"].to_numpy()
         learned = by_kind.sum(axis=1)
         base = np.log10((learned + 0.5) / (total + 0.5 * (distinct + 1)))
         # A kind's own counts, with a share of all counts for words that it lacks.
@@ -254,7 +257,7 @@ def score_texts(docs: DataFrame, held_fold: int = 1, max_kinds: int = 8) -> Data
         prior = np.log10((sizes + 1) / (sizes + 1).sum())
         found = []
         for numbers in texts["numbers"]:
-            at = np.frombuffer(numbers, np.int32)
+            at = np.frombuffer(zlib.decompress(numbers), np.int32)
             paths = prior + by_word[at].sum(axis=0)
             score = paths.max() + np.log10((10.0 ** (paths - paths.max())).sum())
             found.append((np.count_nonzero(learned[at]), base[at].sum(), score, -score * np.log2(10) / (size[at] + 1).sum()))
