@@ -130,7 +130,7 @@ def duration_minutes(
 
     # The seconds expression appears once: try_cast gives NULL outside int.
     seconds = duration_seconds(text, wrap_days=wrap_days)
-    minutes = (seconds / F.lit(60)).cast("bigint").try_cast("int")
+    minutes = F.call_function("div", seconds.cast("bigint"), F.lit(60)).try_cast("int")
     if on_invalid == "error":
         minutes = F.coalesce(minutes, _invalid(text, on_invalid))
     return F.when(simple, simple_minutes).otherwise(minutes)
@@ -198,7 +198,7 @@ def duration_minutes_sql(arg: str, wrap_days: bool = False, on_invalid: str = "n
         f"(CASE WHEN {arg} = '' OR {arg} = 'PT' THEN CAST(0 AS DECIMAL(38,6)) "
         f"WHEN {matched} THEN CAST({signed} AS DECIMAL(38,6)) END)"
     )
-    minutes = f"TRY_CAST(CAST({seconds} / 60 AS BIGINT) AS INT)"
+    minutes = f"TRY_CAST(CAST({seconds} AS BIGINT) div 60 AS INT)"
     if on_invalid == "error":
         invalid = (
             "CAST(raise_error(concat('invalid ISO 8601 duration: ', "

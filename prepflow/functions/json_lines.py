@@ -7,8 +7,10 @@ text is not JSON at all (truncated, bad escapes, single quotes) and
 ``not_object`` when it is JSON but not an object (an array, a string).
 
 Validity is checked with ``try_parse_json``, which is strict about the JSON
-grammar.  Because it stops after the first value, a record must also end with
-the closing brace of that value.  Field values are then decoded with
+grammar but stops after the first value.  The line is therefore parsed as the
+first element of an array whose second one, a hash of the line, must be found.
+An object that repeats a key is JSON only under
+``spark.sql.variant.allowDuplicateKeys``.  Field values are then decoded with
 ``from_json`` and the declared schema: a string is decoded, a JSON null or a
 missing key gives NULL, and any other value keeps its JSON text without
 white space (``12`` becomes ``'12'``).
@@ -60,12 +62,9 @@ def line_class(clean: Column | str) -> Column:
     text = _as_col(clean)
     core = F.btrim(text, F.lit(JSON_WHITESPACE))
     first = F.substring(core, 1, 1)
-    last = F.substring(core, -1, 1)
-    is_json = F.try_parse_json(text).isNotNull() & (
-        ((first == "{") & (last == "}"))
-        | ((first == "[") & (last == "]"))
-        | ~first.isin("{", "[")
-    )
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    is_json = F.coalesce(F.try_variant_get(both, "$[1]", "bigint") == mark, F.lit(False))
     return (
         F.when(core == "", F.lit(BLANK))
         .when(is_json & (first == "{"), F.lit(RECORD))

@@ -14,6 +14,14 @@ def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def lower_characters(text: Column) -> Column:
+    """``text`` lower-cased character by character.
+
+    Spark's ``lower`` looks at the neighbours of a capital sigma and turns a dotted capital I into two characters.
+    """
+    return F.lower(F.translate(text, "Σİ", "σi"))
+
+
 def contains_keyword(text: Column | str, keyword: Column | str | None) -> Column:
     """True when ``text`` lower-cased contains ``keyword`` lower-cased as a plain substring.
 
@@ -23,7 +31,7 @@ def contains_keyword(text: Column | str, keyword: Column | str | None) -> Column
     A plain string is taken as a literal keyword, not a column name.
     """
     kw = keyword if isinstance(keyword, Column) else F.lit(keyword).cast("string")
-    return F.contains(F.lower(_as_col(text)), F.lower(kw))
+    return F.contains(lower_characters(_as_col(text)), lower_characters(kw))
 
 
 def ingredient_lines(ingredients: Column | str) -> Column:

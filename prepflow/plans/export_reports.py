@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.functions.durations import (
@@ -13,7 +13,7 @@ from prepflow.functions.durations import (
     register_sql_functions,
     total_minutes,
 )
-from prepflow.functions.text import contains_keyword, ingredient_lines
+from prepflow.functions.text import ingredient_lines, lower_characters
 from prepflow.operators.transforms import (
     filter_keyword,
     normalize_durations,
@@ -103,33 +103,45 @@ def duration_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(DURATION_SQL)
 
 
-def search_term_match_counts(spark: SparkSession, data_dir: str, max_broadcast_terms: int = 10000) -> DataFrame:
+def _pieces(text: Column) -> Column:
+    """The distinct runs of one, two and three characters of a text."""
+
+    def runs(chars: Column) -> Column:
+        at = lambda i, n: F.array_join(F.slice(chars, i + 1, n), "")
+        return F.array_distinct(F.flatten(F.transform(chars, lambda _, i: F.array(at(i, 1), at(i, 2), at(i, 3)))))
+
+    return F.transform(F.array(F.split(text, "")), runs)[0]  # the lambda keeps Spark from splitting once per character
+
+
+def search_term_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored search term: matching export rows and distinct recipe urls.
 
-    Matching is a lower-cased plain-substring test, which no hash key can
-    express, so the terms are broadcast to the export rows.  The broadcast is
-    bounded: terms are counted first and, beyond ``max_broadcast_terms``,
-    processed in chunks of that size, each its own bounded broadcast.
+    A term can only match texts that hold its first three characters (or all of
+    a shorter one), so terms and texts are joined on these, and the pairs found
+    are then tested in full.  Only hashes of texts take part in the first join.
+    An empty term matches every text and is answered from the totals.
     """
     terms = search_terms(spark, data_dir).select("term_id", "term")
-    exports = recipe_exports(spark, data_dir).select("ingredients", "url").where(F.col("ingredients").isNotNull())
-    n_terms = terms.count()
-    chunks = max(1, -(-n_terms // max_broadcast_terms))
-    matched = None
-    for i in range(chunks):
-        part = terms if chunks == 1 else terms.where(F.pmod(F.xxhash64("term_id"), F.lit(chunks)) == i)
-        hits = exports.join(F.broadcast(part), contains_keyword(F.col("ingredients"), F.col("term")))
-        matched = hits if matched is None else matched.unionByName(hits)
-    counts = matched.groupBy("term_id").agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("url").alias("recipes")
+    texts = (
+        recipe_exports(spark, data_dir)
+        .where(F.col("ingredients").isNotNull())
+        .groupBy(lower_characters(F.col("ingredients")).alias("text"), "url")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("text_key", F.xxhash64("text"))
     )
-    out = terms.join(counts, "term_id", "left")
-    return out.select(
-        "term_id",
-        "term",
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.coalesce("recipes", F.lit(0)).alias("recipes"),
+    wanted = terms.where("term <> ''").select("term_id", lower_characters(F.col("term")).alias("wanted"))
+    wanted = wanted.withColumn("piece", F.array_join(F.slice(F.split("wanted", ""), 1, 3), ""))
+    pieces = texts.select("text_key", "text").distinct().select("text_key", F.explode(_pieces(F.col("text"))).alias("piece"))
+    candidates = pieces.join(wanted, "piece").select("text_key", "term_id", "wanted").distinct()
+    counts = (
+        texts.join(candidates, "text_key")
+        .where(F.contains("text", "wanted"))
+        .groupBy("term_id")
+        .agg(F.sum("n").alias("records"), F.countDistinct("url").alias("recipes"))
     )
+    total = texts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.countDistinct("url").alias("recipes")).first()
+    found = lambda name: F.when(F.col("term") == "", F.lit(total[name])).otherwise(F.coalesce(name, F.lit(0))).alias(name)
+    return terms.join(counts, "term_id", "left").select("term_id", "term", found("records"), found("recipes"))
 
 
 def ingredient_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
