@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from prepflow.session import read_table
 ORDERS, SLOTS, SLICES = 5, 2**19, 32
 #: Words of the documents that share one numbering (a longer document has its own).
 GROUP_WORDS = 4_500_000
+#: Words of a group's list that one row holds.
+LIST_WORDS = 30_000
 #: Bytes of words whose bits are worked on at once.
 BLOCK = 500_000
 _PRIME = np.uint64(0x100000001B3)
@@ -136,32 +139,38 @@ class ContextMixer:
 def _numbered(batches: Iterator[pd.DataFrame], kinds: int) -> Iterator[pd.DataFrame]:
     """Documents as numbers of words, and for each group of documents its words with their counts in training documents.
 
-    A group's words come as one row without a document; each has a count for every kind of text.
+    A group's words come in rows without a document, ``first`` being the number of a row's first word;
+    each word has a count for every kind of text.
     """
     groups = 0
     numbers, rows, train, size = _Numbers(), [], [], 0
 
-    def group() -> pd.DataFrame:
-        learned = np.bincount(np.concatenate([*train, np.zeros(0, np.int64)]), minlength=len(numbers) * kinds)
-        words = (None, None, None, None, [w.decode() for w in numbers], learned)
+    def group() -> Iterator[pd.DataFrame]:
+        columns = ["doc_id", "held_out", "n_tokens", "numbers", "first", "words", "learned"]
+        types = {"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "first": "Int32"}
         key = (TaskContext.get().partitionId() << 24) + groups
-        columns = ["doc_id", "held_out", "n_tokens", "numbers", "words", "learned"]
-        return pd.DataFrame([*rows, words], columns=columns).astype({"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64"}).assign(group_id=key)
+        frame = lambda rows: pd.DataFrame(rows, columns=columns).astype(types).assign(group_id=key)
+        yield frame(rows)
+        learned = np.bincount(np.concatenate([*train, np.zeros(0, np.int32)]), minlength=len(numbers) * kinds)
+        words = iter(numbers)
+        for first in range(0, len(numbers), LIST_WORDS):
+            part = [w.decode() for w in islice(words, LIST_WORDS)]
+            yield frame([(None, None, None, None, first, part, learned[first * kinds : (first + len(part)) * kinds])])
 
     for batch in batches:
         for doc_id, text, held, kind in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["held_out"], batch["kind"]):
             words = [*(text or "").encode().lower().split(), b""]
             if rows and size + len(words) > GROUP_WORDS:
-                yield group()
+                yield from group()
                 groups += 1
                 numbers, rows, train, size = _Numbers(), [], [], 0
             found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            rows.append((None if pd.isna(doc_id) else doc_id, bool(held), len(words), zlib.compress(found.tobytes(), 1), None, None))
+            rows.append((None if pd.isna(doc_id) else doc_id, bool(held), len(words), zlib.compress(found.tobytes(), 1), None, None, None))
             if not held:
-                train.append(found.astype(np.int64) * kinds + kind)
+                train.append(found * np.int32(kinds) + np.int32(kind))
             size += len(words)
     if rows:
-        yield group()
+        yield from group()
 
 
 def _count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,10 +230,10 @@ def score_texts(docs: DataFrame, held_fold: int = 1, max_kinds: int = 8) -> Data
     common = docs.where(~held & F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_kinds).collect()
     names, kinds = [x.lang for x in common], len(common) + 1
     kind = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("lang")), F.lit(0)).cast("int")
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, numbers binary, words array<string>, learned array<bigint>, group_id bigint"
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, numbers binary, first int, words array<string>, learned array<bigint>, group_id bigint"
     groups = docs.select("doc_id", "text", held.alias("held_out"), kind.alias("kind")).mapInPandas(lambda batches: _numbered(batches, kinds), schema)
     groups = stored(groups, "numbered-texts")
-    counted = F.transform("words", lambda w, i: F.struct(i.alias("number"), w.alias("word"), F.slice("learned", i * kinds + 1, kinds).alias("learned")))
+    counted = F.transform("words", lambda w, i: F.struct((F.col("first") + i).alias("number"), w.alias("word"), F.slice("learned", i * kinds + 1, kinds).alias("learned")))
     lists = groups.where("words IS NOT NULL").select("group_id", F.explode_outer(counted).alias("w")).select(F.col("group_id").alias("table_id"), "w.*")
     by_kind = [F.sum(F.get("learned", F.lit(k))).alias(f"k{k}") for k in range(kinds)]
     words = lists.groupBy("word").agg(*by_kind).select("word", F.array(*[f"k{k}" for k in range(kinds)]).alias("by_kind"))
