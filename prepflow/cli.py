@@ -49,7 +49,7 @@ def _require(value, flag: str, run: str):
 
 def run(args: argparse.Namespace, spark) -> None:
     from prepflow.functions.json_lines import RECIPE_SCHEMA
-    from prepflow.plans.etl import extract, load, run_pipeline, run_to_catalog_table, transform
+    from prepflow.plans.etl import extract, load, load_table, run_pipeline, run_to_catalog_table, transform
     from prepflow.session import resolve_run_date
 
     partitions = _partitions(args.partitions)
@@ -66,6 +66,8 @@ def run(args: argparse.Namespace, spark) -> None:
                 run_date=args.run_date,
                 on_invalid=args.on_invalid,
                 partition_by=partitions,
+                view_name=args.view,
+                keyword=args.keyword,
             )
         else:
             run_pipeline(
@@ -91,7 +93,11 @@ def run(args: argparse.Namespace, spark) -> None:
         out.write.mode("errorifexists").parquet(_require(args.stage_output, "--stage-output", args.run))
     else:
         done = spark.read.parquet(_require(args.stage_input, "--stage-input", args.run))
-        load(done, _require(args.load_path, "--load-path", args.run), partitions)
+        if args.load_table:
+            database, _, table = args.load_table.partition(".")
+            load_table(done, database, table, _require(args.table_location, "--table-location", args.run), partitions)
+        else:
+            load(done, _require(args.load_path, "--load-path", args.run), partitions)
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:

@@ -1,11 +1,9 @@
 """A current-state table of recipes, one row per url, kept up to date by merges.
 
-The table is stored as Parquet partitioned by a hash bucket of the url.  A
-merge computes the newest update per url, rebuilds only the buckets that
-updates touch (their untouched urls are carried over unchanged), stages them
-in the shared folder and then swaps exactly those buckets in with a dynamic
-partition overwrite.  Buckets without updates are never rewritten, and
-merging the same updates again leaves the table as it was.
+A merge adds only new and changed rows, as a layer of its own that becomes
+visible in one step; reading takes each url's row from its newest layer.
+Rows that a merge does not change are never written again, and merging the
+same updates again adds nothing.
 """
 
 from __future__ import annotations
@@ -20,48 +18,32 @@ from prepflow.plans.etl import replay_output
 from prepflow.plans.history_reports import latest_history_rows
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, feed_lines, recipe_history
 from prepflow.session import work_path
-from prepflow.sinks.parquet import overwrite_partitions
+from prepflow.sinks.versions import read_units, replace_units
 
-BUCKET = "url_bucket"
-CURRENT_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
+LAYER = "layer"
+_LAYER_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField(LAYER, T.IntegerType())])
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
-
-
-def create_current(df: DataFrame, path: str, buckets: int = 64) -> None:
+def create_current(df: DataFrame, path: str) -> None:
     """Store rows that are already one per url as a new current table."""
-    df.select(*OUTPUT_COLUMNS).withColumn(BUCKET, _bucket(buckets)).write.mode("errorifexists").partitionBy(
-        BUCKET
-    ).parquet(path)
+    replace_units(df.select(*OUTPUT_COLUMNS).withColumn(LAYER, F.lit(0)), path, LAYER)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(path)
+    """One row per url."""
+    return latest_per_key(read_units(spark, path, _LAYER_SCHEMA, LAYER), ["url"], [LAYER]).select(*OUTPUT_COLUMNS)
 
 
-def merge_current(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    staging: str,
-    buckets: int = 64,
-) -> None:
+def merge_current(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Merge ``updates`` (one row per url, output columns) into the current table at ``path``.
 
     Rows of urls present in the updates are replaced whole, new urls are
-    inserted, all other rows stay.  ``staging`` is a new folder in the shared
-    folder; the merged buckets are written there first, so the table is never
-    read and overwritten by the same job.
+    inserted, all other rows stay.
     """
-    new = updates.select(*OUTPUT_COLUMNS).withColumn(BUCKET, _bucket(buckets))
-    touched = new.select(BUCKET).distinct()
-    current = read_current(spark, path).join(touched, BUCKET, "left_semi")
-    kept = current.join(new.select("url"), "url", "left_anti")
-    merged = kept.select(*CURRENT_SCHEMA.names).unionByName(new.select(*CURRENT_SCHEMA.names))
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-    overwrite_partitions(read_current(spark, staging), path, BUCKET)
+    layers = read_units(spark, path, _LAYER_SCHEMA, LAYER)
+    newest = layers.agg(F.coalesce(F.max(LAYER), F.lit(0))).first()[0]
+    changed = updates.select(*OUTPUT_COLUMNS).subtract(read_current(spark, path))
+    replace_units(changed.withColumn(LAYER, F.lit(newest + 1)), path, LAYER)
 
 
 def newest_feed_versions(spark: SparkSession, lines: DataFrame, run_date: str) -> DataFrame:
@@ -76,20 +58,15 @@ def newest_feed_versions(spark: SparkSession, lines: DataFrame, run_date: str) -
     return latest.select(*OUTPUT_COLUMNS)
 
 
-def current_recipes_upsert(
-    spark: SparkSession, data_dir: str, run_date: str = "2025-01-15", buckets: int = 16
-) -> DataFrame:
-    """Start the current table from the history, merge the archive's newest versions twice, read back.
-
-    ``buckets`` sets the merge granularity; size it so that one bucket holds
-    a few hundred megabytes of the current table.
-    """
+def current_recipes_upsert(spark: SparkSession, data_dir: str, run_date: str = "2025-01-15") -> DataFrame:
+    """Start the current table from the history, merge the archive's newest versions twice, read back."""
     base = work_path(spark, "current")
-    create_current(latest_history_rows(recipe_history(spark, data_dir)), f"{base}/table", buckets)
-    updates = newest_feed_versions(spark, feed_lines(spark, data_dir), run_date)
-    merge_current(spark, f"{base}/table", updates, f"{base}/staging-1", buckets)
-    merge_current(spark, f"{base}/table", updates, f"{base}/staging-2", buckets)
-    return read_current(spark, f"{base}/table").select(*OUTPUT_COLUMNS)
+    create_current(latest_history_rows(recipe_history(spark, data_dir)), f"{base}/table")
+    newest_feed_versions(spark, feed_lines(spark, data_dir), run_date).write.parquet(f"{base}/updates")
+    updates = spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/updates")
+    merge_current(spark, f"{base}/table", updates)
+    merge_current(spark, f"{base}/table", updates)
+    return read_current(spark, f"{base}/table")
 
 
 # Reference SQL (DuckDB) stating the current table after the merge.

@@ -25,7 +25,8 @@ from prepflow.plans import reference_sql as _R
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, feed_lines, with_minutes
 from prepflow.session import resolve_run_date, work_path
 from prepflow.sinks.catalog import append_table, ensure_external_table
-from prepflow.sinks.parquet import append_parquet, overwrite_partitions, read_partitioned
+from prepflow.sinks.parquet import append_parquet, read_partitioned
+from prepflow.sinks.versions import read_units, replace_units
 from prepflow.sources.json_lines import read_json_lines
 from prepflow.sources.urls import read_json_urls
 
@@ -97,6 +98,16 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, HISTORY_SCHEMA)
 
 
+def replace_runs(rows: DataFrame, path: str, dates: DataFrame | None = None) -> None:
+    """Store output rows in place of earlier ones of the same run dates (see :func:`replace_units`)."""
+    replace_units(rows.select(*OUTPUT_COLUMNS), path, "date_of_execution", ["difficulty"], dates)
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of every run date stored by :func:`replace_runs`."""
+    return read_units(spark, path, HISTORY_SCHEMA, "date_of_execution")
+
+
 def stage_row_counts(
     spark: SparkSession,
     source: str | list[str],
@@ -191,17 +202,16 @@ def backfill_by_fetch_date(
 ) -> None:
     """Load each record as the run of its fetch date (UTC), one run per date.
 
-    The target is partitioned by run date, then difficulty, and every date in
-    the batch replaces only its own partitions, so a batch of many dates is
+    The target is partitioned by run date, then difficulty, and every fetch date
+    replaces all of its own rows and no others, so a batch of many dates is
     the same as one run per date, and re-running any dates is idempotent.
     ``dates`` restricts the batch to some fetch dates.
     """
-    records = feed_records(lines)
-    out = with_minutes(records, on_invalid=on_invalid)
-    out = out.withColumn("date_of_execution", utc_date(F.col("fetched_at")))
     if dates is not None:
-        out = out.where(F.col("date_of_execution").isin(list(dates)))
-    overwrite_partitions(out.select(*OUTPUT_COLUMNS), target, ["date_of_execution", "difficulty"])
+        lines = lines.where(utc_date(F.col("fetched_at")).isin(list(dates)))
+    out = with_minutes(feed_records(lines), on_invalid=on_invalid)
+    out = out.withColumn("date_of_execution", utc_date(F.col("fetched_at")))
+    replace_runs(out, target, lines.select(utc_date(F.col("fetched_at")).alias("date_of_execution")))
 
 
 def backfill_runs_by_fetch_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +222,7 @@ def backfill_runs_by_fetch_date(spark: SparkSession, data_dir: str) -> DataFrame
     first = lines.select(F.min(utc_date(F.col("fetched_at")))).first()[0]
     if first is not None:
         backfill_by_fetch_date(spark, lines, target, dates=[first])
-    return read_output(spark, target)
+    return read_runs(spark, target)
 
 
 def load_run(
@@ -222,13 +232,13 @@ def load_run(
 ) -> None:
     """Commit one run's rows atomically, replacing any earlier attempt of the same run date.
 
-    The target is partitioned by run date and difficulty; a restarted run
-    replaces its own date's partitions and leaves other runs untouched.  A run
-    that stops midway leaves only staged files, which readers never see.
+    A restarted run replaces all rows of its own date, even if it has none for some difficulty
+    or none at all, and leaves other runs untouched.  Readers (:func:`read_runs`)
+    never see the rows of a run that stops midway.
     """
     date = resolve_run_date(df.sparkSession, run_date)
-    stamped = df.withColumn("date_of_execution", F.lit(date)).select(*OUTPUT_COLUMNS)
-    overwrite_partitions(stamped, target, ["date_of_execution", "difficulty"])
+    stamped = df.withColumn("date_of_execution", F.lit(date))
+    replace_runs(stamped, target, df.sparkSession.range(1).select(F.lit(date).alias("date_of_execution")))
 
 
 def replay_output(spark: SparkSession, lines: DataFrame, on_invalid: str = "null") -> DataFrame:
@@ -247,12 +257,26 @@ def run_to_catalog_table(
     on_invalid: str = "error",
     partition_by: Sequence[str] = DEFAULT_PARTITIONS,
     database_location: str | None = None,
+    view_name: str = DEFAULT_VIEW,
+    keyword: str | None = None,
 ) -> str:
     """The pipeline into an external catalog table, created (with its database) when absent."""
     run_date = resolve_run_date(spark, run_date)
-    out = transform(extract(spark, source), run_date, on_invalid)
-    name = ensure_external_table(spark, database, table, out.schema, location, partition_by, database_location)
-    append_table(out, database, table)
+    out = transform(extract(spark, source, view_name), run_date, on_invalid, keyword)
+    return load_table(out, database, table, location, partition_by, database_location)
+
+
+def load_table(
+    df: DataFrame,
+    database: str,
+    table: str,
+    location: str,
+    partition_by: Sequence[str] = DEFAULT_PARTITIONS,
+    database_location: str | None = None,
+) -> str:
+    """Append to an external catalog table, created (with its database) when absent; returns its quoted name."""
+    name = ensure_external_table(df.sparkSession, database, table, df.schema, location, partition_by, database_location)
+    append_table(df, database, table)
     return name
 
 
@@ -282,7 +306,7 @@ def run_from_urls(
     with_origin = fetched.join(by_url, "feed_url")
     if "fetch_id" not in origin:
         with_origin = with_origin.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    archive_lines(with_origin, archive)
+    archive_lines(with_origin, archive, urls.select("source_id"))
     records = parse_fetched(fetched).drop("feed_url", "line_no")
     load(transform(records, run_date, on_invalid), target)
 

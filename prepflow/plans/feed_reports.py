@@ -133,6 +133,24 @@ def feed_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_freshness_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered feed: hours between successive successful fetches, and the share of fetches that found nothing new."""
+    fetches = feed_fetches(spark, data_dir).select("source_id", "status", F.unix_micros("requested_at").alias("at"))
+    in_order = Window.partitionBy("source_id").orderBy("at")
+    gaps = fetches.where(F.col("status") == 200).select("source_id", (F.col("at") - F.lag("at").over(in_order)).alias("gap"))
+    gaps = gaps.groupBy("source_id").agg(
+        F.count("gap").alias("gaps"),
+        (F.percentile("gap", 0.5) / 3.6e9).alias("median_gap_hours"),
+        (F.max("gap") / 3.6e9).alias("max_gap_hours"),
+    )
+    answers = fetches.groupBy("source_id").agg(
+        F.count("*").alias("fetches"), (F.count_if(F.col("status") == 304) / F.count("*")).alias("not_modified_share")
+    )
+    joined = feed_sources(spark, data_dir).select("source_id").join(answers, "source_id", "left").join(gaps, "source_id", "left")
+    joined = joined.fillna(0, ["fetches", "gaps"])
+    return joined.select("source_id", "fetches", "gaps", "median_gap_hours", "max_gap_hours", "not_modified_share")
+
+
 def _value_type(variant_type: F.Column) -> F.Column:
     t = F.upper(variant_type)
     return (
@@ -307,6 +325,14 @@ SELECT s.source_id, s.url, s.active, count(f.fetch_id) AS fetches,
          AS success_rate
 FROM feed_sources s LEFT JOIN feed_fetches f ON s.source_id = f.source_id
 GROUP BY s.source_id, s.url, s.active"""
+FEED_FRESHNESS_BY_SOURCE_REFERENCE_SQL = """
+WITH g AS (
+  SELECT source_id, epoch_us(requested_at) - lag(epoch_us(requested_at)) OVER (PARTITION BY source_id ORDER BY requested_at) AS gap
+  FROM feed_fetches WHERE status = 200),
+m AS (SELECT source_id, count(gap) AS gaps, median(gap) / 3.6e9 AS median_gap_hours, max(gap) / 3.6e9 AS max_gap_hours FROM g GROUP BY 1),
+a AS (SELECT source_id, count(*) AS fetches, count(*) FILTER (WHERE status = 304) / count(*) AS not_modified_share FROM feed_fetches GROUP BY 1)
+SELECT s.source_id, coalesce(fetches, 0) AS fetches, coalesce(gaps, 0) AS gaps, median_gap_hours, max_gap_hours, not_modified_share
+FROM feed_sources s LEFT JOIN a ON s.source_id = a.source_id LEFT JOIN m ON s.source_id = m.source_id"""
 SCHEMA_DRIFT_REPORT_REFERENCE_SQL = f"""WITH {_R.CLASSIFIED_LINES},
 keyed AS (
   SELECT source_id, c, unnest(json_keys(c)) AS json_key FROM classified WHERE k = 'record'

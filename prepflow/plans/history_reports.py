@@ -7,9 +7,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.functions.durations import difficulty, duration_minutes, total_minutes
 from prepflow.operators.latest import latest_per_key
+from prepflow.plans.etl import read_runs, replace_runs
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, recipe_history
-from prepflow.session import work_path
+from prepflow.session import read_table, work_path
 from prepflow.sinks.parquet import read_partitioned
 
 # Tie-break order among rows of one url loaded on the same date.
@@ -24,7 +26,6 @@ VERSION_ORDER = (
     "datePublished",
     "difficulty",
 )
-HISTORY_PARTITIONS = ("date_of_execution", "difficulty")
 
 
 def latest_history_rows(history: DataFrame) -> DataFrame:
@@ -46,23 +47,51 @@ def history_difficulty_by_run_date(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def rewrite_distinct(
-    spark: SparkSession,
-    history: DataFrame,
-    target: str,
-    partition_by=HISTORY_PARTITIONS,
-) -> DataFrame:
-    """Write the history without exact duplicate rows to ``target`` and read it back.
-
-    ``target`` then replaces the stored history; the source is never written
-    while it is being read.
-    """
-    history.distinct().write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
-    return read_partitioned(spark, target, HISTORY_SCHEMA)
+def remove_repeated_rows(spark: SparkSession, path: str) -> None:
+    """Replace the history stored at ``path`` (by :func:`replace_runs`) by one copy of each of its rows."""
+    replace_runs(read_runs(spark, path).distinct(), path)
 
 
 def history_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rewrite_distinct(spark, recipe_history(spark, data_dir), work_path(spark, "history-distinct"))
+    """Lay the history out by run date, remove its repeated rows in place and read it back."""
+    path = work_path(spark, "history-distinct")
+    replace_runs(recipe_history(spark, data_dir), path)
+    remove_repeated_rows(spark, path)
+    return read_runs(spark, path)
+
+
+def repair_dropped_days(spark: SparkSession, path: str, inputs: DataFrame, cutoff: str = "2024-03-01") -> None:
+    """Correct the minutes of runs before ``cutoff``, which left whole days out, in the history stored at ``path``.
+
+    ``inputs`` holds the duration texts that the runs read: run_date, url, cookTime, prepTime.
+    A row changes only if all texts of its date and url give one and the same pair of
+    minutes.  A second repair changes nothing.
+    """
+    before = F.lit(cutoff).cast("date")
+    minutes = inputs.where((F.col("run_date") < before) & F.col("url").isNotNull()).select(
+        F.col("run_date").alias("date_of_execution"),
+        "url",
+        F.struct(*[duration_minutes(c, on_invalid="null").alias(c) for c in ("cookTime", "prepTime")]).alias("read"),
+    )
+    agreed = (
+        minutes.groupBy("date_of_execution", "url")
+        .agg(F.min("read").alias("read"), F.max("read").alias("most"))
+        .where("read = most AND read.cookTime IS NOT NULL AND read.prepTime IS NOT NULL")
+        .drop("most")
+    )
+    rows = read_runs(spark, path).where(F.col("date_of_execution") < before).join(agreed, ["date_of_execution", "url"], "left")
+    repaired = {c: F.coalesce(F.col("read")[c], F.col(c)) for c in ("cookTime", "prepTime")}
+    label = difficulty(total_minutes(F.col("read.cookTime"), F.col("read.prepTime")))
+    repaired["difficulty"] = F.when(F.col("read").isNull(), F.col("difficulty")).otherwise(label)
+    replace_runs(rows.withColumns(repaired), path)
+
+
+def history_duration_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the history out by run date, repair its early runs in place and read it back."""
+    path = work_path(spark, "history-repair")
+    replace_runs(recipe_history(spark, data_dir), path)
+    repair_dropped_days(spark, path, read_table(spark, data_dir, "run_inputs"))
+    return read_runs(spark, path)
 
 
 def latest_run_dates(history: DataFrame, n: int = 2) -> list[_dt.date]:

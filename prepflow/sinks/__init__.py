@@ -3,6 +3,7 @@
 from prepflow.sinks.archive import archive_lines, read_archive
 from prepflow.sinks.catalog import append_table, ensure_external_table
 from prepflow.sinks.parquet import append_parquet, overwrite_partitions, read_partitioned
+from prepflow.sinks.versions import read_units, replace_units
 
 __all__ = [
     "append_parquet",
@@ -12,4 +13,6 @@ __all__ = [
     "overwrite_partitions",
     "read_archive",
     "read_partitioned",
+    "read_units",
+    "replace_units",
 ]

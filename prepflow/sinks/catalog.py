@@ -22,9 +22,20 @@ def table_ident(database: str, table: str) -> str:
     return f"{quote_ident(database)}.{quote_ident(table)}"
 
 
+def type_ddl(kind: T.DataType) -> str:
+    """A data type as SQL, with the names of nested fields quoted."""
+    if isinstance(kind, T.StructType):
+        return "struct<" + ", ".join(f"{quote_ident(f.name)}: {type_ddl(f.dataType)}" for f in kind.fields) + ">"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{type_ddl(kind.elementType)}>"
+    if isinstance(kind, T.MapType):
+        return f"map<{type_ddl(kind.keyType)}, {type_ddl(kind.valueType)}>"
+    return kind.simpleString()
+
+
 def schema_ddl(schema: T.StructType) -> str:
-    """Column list for CREATE TABLE, every top-level name quoted."""
-    return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    """Column list for CREATE TABLE, every name quoted."""
+    return ", ".join(f"{quote_ident(f.name)} {type_ddl(f.dataType)}" for f in schema.fields)
 
 
 def ensure_external_table(

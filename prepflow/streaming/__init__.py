@@ -1,8 +1,8 @@
 """Streaming ingestion and running counts over arriving feed lines."""
 
 from prepflow.streaming.feed_stream import (
-    distinct_line_stream,
     line_stream,
+    new_lines,
     read_difficulty_counts,
     read_hourly_line_counts,
     read_ingested,
@@ -13,8 +13,8 @@ from prepflow.streaming.feed_stream import (
 )
 
 __all__ = [
-    "distinct_line_stream",
     "line_stream",
+    "new_lines",
     "read_difficulty_counts",
     "read_hourly_line_counts",
     "read_ingested",

@@ -1,21 +1,15 @@
 """Structured Streaming over the feed line archive.
 
-The archive arrives as Parquet files of lines.  Every stream here
-
-* reads the lines with a declared schema, in file order,
-* drops re-delivered lines with ``dropDuplicatesWithinWatermark`` on
-  ``(fetch_id, line_no)``.  The watermark is on the arrival time of each
-  micro-batch, not on ``fetched_at``: a key's state is kept for the repeat
-  bound (7 days by default) after its first arrival, so state does not grow
-  without limit, and no line is ever dropped for arriving late.  Lines keep
-  their own ``fetched_at``, so late lines still land in their own hour,
-* keeps its progress and state in a checkpoint folder, so a stopped query
-  resumes where it stopped without losing or repeating rows.
-
-Outputs are exactly once: the file sink commits files through its own log,
-and ``foreachBatch`` outputs replace the partition named by their batch id,
-so a batch that is run again after a failure overwrites its own earlier
-attempt.
+The archive arrives as Parquet files of lines, some of them delivered again
+later.  Each micro-batch drops the lines that earlier batches have handled: it
+looks their keys up in a table on disk, reading only the fetch dates that
+the batch holds, since all copies of a line share their fetch time.  So a repeat is
+recognised after any length of time, a line is never too late, and no memory
+grows with the stream.
+
+Progress is kept in a checkpoint folder.  Outputs and keys are partitioned by
+batch id: a batch that runs again after a failure ignores its own earlier
+keys and replaces its own earlier output, so every line counts exactly once.
 """
 
 from __future__ import annotations
@@ -29,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from prepflow.functions.json_lines import RECORD, clean_line, line_class
 from prepflow.operators.feed_lines import FEED_LINES_SCHEMA, LINE_KEY, parse_records, quarantine_lines
+from prepflow.plans.etl import utc_date
 from prepflow.plans.tables import OUTPUT_COLUMNS, with_minutes
 from prepflow.sinks.parquet import overwrite_partitions
 
-DEFAULT_LATENESS = "7 days"
+_KEYS = "fetch_id bigint, line_no int, fetch_date date, batch_id bigint"
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,21 +38,37 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def distinct_line_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each ``(fetch_id, line_no)`` once; repeats must arrive within ``lateness`` of the first copy.
+def new_lines(batch: DataFrame, batch_id: int, keys: str) -> DataFrame:
+    """The lines of ``batch``, once each, whose keys no other batch has stored at ``keys``."""
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(list(LINE_KEY)).withColumn("fetch_date", utc_date(F.col("fetched_at")))
+    dates = [x.fetch_date for x in lines.select("fetch_date").distinct().collect()]
+    spark.createDataFrame([], _KEYS).write.mode("ignore").partitionBy("fetch_date", "batch_id").parquet(keys)
+    known = spark.read.schema(_KEYS).parquet(keys).where(F.col("fetch_date").isin(dates) & (F.col("batch_id") != batch_id))
+    return lines.join(known.select("fetch_date", *LINE_KEY), ["fetch_date", *LINE_KEY], "left_anti")
 
-    ``current_timestamp()`` is the micro-batch time, recorded in the
-    checkpoint, so a replayed batch sees the same value.
-    """
-    arrived = lines.withColumn("_arrived", F.current_timestamp())
-    distinct = arrived.withWatermark("_arrived", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
-    return distinct.drop("_arrived")
 
+def _start(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]],
+    available_now: bool,
+    max_files_per_trigger: int | None,
+) -> StreamingQuery:
+    """Write a function of every batch's new lines to each output path, partitioned by the given columns and the batch."""
+    keys = f"{checkpoint}-keys"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(batch, batch_id, keys).persist()
+        made = {path: (of(lines.drop("fetch_date")), columns) for path, (of, columns) in outputs.items()}
+        for path, (rows, columns) in (made | {keys: (lines.select(*LINE_KEY, "fetch_date"), ["fetch_date"])}).items():
+            overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*columns, "batch_id"])
+        lines.unpersist()
 
-def _run(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    writer = line_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path) if path is not None else writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def start_dedup(
@@ -65,14 +76,11 @@ def start_dedup(
     source_dir: str,
     out: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every distinct line once to Parquet at ``out``."""
-    stream = distinct_line_stream(line_stream(spark, source_dir, max_files_per_trigger), lateness)
-    writer = stream.writeStream.format("parquet").outputMode("append")
-    return _run(writer, checkpoint, available_now, out)
+    return _start(spark, source_dir, checkpoint, {out: (lambda lines: lines, [])}, available_now, max_files_per_trigger)
 
 
 def start_ingest(
@@ -83,48 +91,21 @@ def start_ingest(
     checkpoint: str,
     run_date: _dt.date | str,
     on_invalid: str = "null",
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries over the same lines: records to ``target`` (by difficulty), malformed to ``quarantine``.
-
-    Records are transformed like the batch load: minutes, difficulty and the
-    run date.  Each query has its own checkpoint below ``checkpoint``.
-    """
-    date = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
-    lines = distinct_line_stream(line_stream(spark, source_dir, max_files_per_trigger), lateness)
-    records = parse_records(lines, keep=("source_id", "fetch_id", "line_no"))
-    out = with_minutes(records, on_invalid=on_invalid).drop("total")
-    out = out.withColumn("date_of_execution", F.lit(date))
-    rec_writer = out.writeStream.format("parquet").outputMode("append").partitionBy("difficulty")
-    q1 = _run(rec_writer, f"{checkpoint}/records", available_now, target)
-    bad_lines = distinct_line_stream(line_stream(spark, source_dir, max_files_per_trigger), lateness)
-    bad = quarantine_lines(bad_lines)
-    bad_writer = bad.writeStream.format("parquet").outputMode("append")
-    q2 = _run(bad_writer, f"{checkpoint}/quarantine", available_now, quarantine)
-    return q1, q2
-
-
-def start_batch_deltas(
-    stream: DataFrame,
-    delta_fn: Callable[[DataFrame], DataFrame],
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
 ) -> StreamingQuery:
-    """Write ``delta_fn`` of every micro-batch to ``out``, partitioned by batch id.
+    """Append records to ``target`` (by difficulty) and malformed lines to ``quarantine``.
 
-    Re-running a batch replaces its own partition, so the deltas are exactly
-    once; the running totals are the sum of all deltas per key.
+    Records are transformed like the batch load: minutes, difficulty and the run date.
     """
+    date = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = delta_fn(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(delta, out, "batch_id")
+    def recipes(lines: DataFrame) -> DataFrame:
+        records = parse_records(lines, keep=("source_id", "fetch_id", "line_no"))
+        return with_minutes(records, on_invalid=on_invalid).drop("total").withColumn("date_of_execution", F.lit(date))
 
-    writer = stream.writeStream.foreachBatch(write_batch)
-    return _run(writer, checkpoint, available_now)
+    outputs = {target: (recipes, ["difficulty"]), quarantine: (quarantine_lines, [])}
+    return _start(spark, source_dir, checkpoint, outputs, available_now, max_files_per_trigger)
 
 
 def difficulty_deltas(batch: DataFrame) -> DataFrame:
@@ -147,13 +128,11 @@ def start_difficulty_counts(
     source_dir: str,
     out: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running record counts per difficulty (deltas at ``out``; see :func:`read_difficulty_counts`)."""
-    stream = distinct_line_stream(line_stream(spark, source_dir, max_files_per_trigger), lateness)
-    return start_batch_deltas(stream, difficulty_deltas, out, checkpoint, available_now)
+    return _start(spark, source_dir, checkpoint, {out: (difficulty_deltas, [])}, available_now, max_files_per_trigger)
 
 
 def read_difficulty_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -166,13 +145,11 @@ def start_hourly_line_counts(
     source_dir: str,
     out: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Distinct lines and records per feed and hour; late lines add to their own hour."""
-    stream = distinct_line_stream(line_stream(spark, source_dir, max_files_per_trigger), lateness)
-    return start_batch_deltas(stream, hourly_deltas, out, checkpoint, available_now)
+    return _start(spark, source_dir, checkpoint, {out: (hourly_deltas, [])}, available_now, max_files_per_trigger)
 
 
 def read_hourly_line_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -185,6 +162,6 @@ def read_hourly_line_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The ingest target read back (only files committed by the stream's log)."""
+    """The ingest target read back."""
     cols = ["source_id", "fetch_id", "line_no", *OUTPUT_COLUMNS]
     return spark.read.parquet(target).select(*cols)

@@ -46,6 +46,7 @@ CASES = {
     "malformed_line_report": (feed_reports.malformed_line_report, feed_reports.MALFORMED_LINE_REPORT_REFERENCE_SQL),
     "duplicate_line_report": (feed_reports.duplicate_line_report, feed_reports.DUPLICATE_LINE_REPORT_REFERENCE_SQL),
     "feed_source_health": (feed_reports.feed_source_health, feed_reports.FEED_SOURCE_HEALTH_REFERENCE_SQL),
+    "feed_freshness_by_source": (feed_reports.feed_freshness_by_source, feed_reports.FEED_FRESHNESS_BY_SOURCE_REFERENCE_SQL),
     "schema_drift_report": (feed_reports.schema_drift_report, feed_reports.SCHEMA_DRIFT_REPORT_REFERENCE_SQL),
     "recipe_refetch_changes": (feed_reports.recipe_refetch_changes, feed_reports.RECIPE_REFETCH_CHANGES_REFERENCE_SQL),
     "slowest_recipes_top_k": (feed_reports.slowest_recipes_top_k, feed_reports.SLOWEST_RECIPES_TOP_K_REFERENCE_SQL),
