@@ -23,7 +23,10 @@ RUN_NAMES = ("Pipeline", "Extract", "Transform", "Load")
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="prepflow", description="Recipe feed ETL on Spark.")
     p.add_argument("run", help="one of: " + ", ".join(RUN_NAMES))
-    p.add_argument("--extract-path", action="append", help="JSON Lines file or folder (repeatable)")
+    p.add_argument("--extract-path", action="append", help="JSON Lines file, folder or URL (repeatable)")
+    p.add_argument("--raw-path", help="new folder that keeps the fetched bodies of URLs as received")
+    p.add_argument("--fetched-schemes", default="http,https,ftp", help="comma-separated schemes of paths to fetch as URLs")
+    p.add_argument("--timeout", type=float, default=30.0, help="seconds to wait for an answer of a URL")
     p.add_argument("--view", default="recipes", help="SQL view name for the raw records")
     p.add_argument("--load-path", help="Parquet folder to append to")
     p.add_argument("--load-table", help="catalog table database.table to append to")
@@ -37,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     return p
 
 
-def _partitions(text: str) -> list[str]:
+def _names(text: str) -> list[str]:
     return [c.strip() for c in text.split(",") if c.strip()]
 
 
@@ -52,7 +55,8 @@ def run(args: argparse.Namespace, spark) -> None:
     from prepflow.plans.etl import extract, load, load_table, run_pipeline, run_to_catalog_table, transform
     from prepflow.session import resolve_run_date
 
-    partitions = _partitions(args.partitions)
+    partitions = _names(args.partitions)
+    fetching = {"raw_path": args.raw_path, "fetched_schemes": _names(args.fetched_schemes), "timeout": args.timeout}
     if args.run == "Pipeline":
         source = _require(args.extract_path, "--extract-path", args.run)
         if args.load_table:
@@ -68,6 +72,7 @@ def run(args: argparse.Namespace, spark) -> None:
                 partition_by=partitions,
                 view_name=args.view,
                 keyword=args.keyword,
+                **fetching,
             )
         else:
             run_pipeline(
@@ -79,6 +84,7 @@ def run(args: argparse.Namespace, spark) -> None:
                 view_name=args.view,
                 partition_by=partitions,
                 keyword=args.keyword,
+                **fetching,
             )
     elif args.run == "Extract":
         extract(
@@ -86,6 +92,7 @@ def run(args: argparse.Namespace, spark) -> None:
             _require(args.extract_path, "--extract-path", args.run),
             args.view,
             output=_require(args.stage_output, "--stage-output", args.run),
+            **fetching,
         )
     elif args.run == "Transform":
         raw = spark.read.schema(RECIPE_SCHEMA).parquet(_require(args.stage_input, "--stage-input", args.run))

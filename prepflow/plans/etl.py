@@ -1,7 +1,7 @@
 """The recipe ETL: extract, transform and load, as stages or as one job.
 
-* extract: JSON Lines files (declared schema, no inference pass) or fetched
-  URLs become raw records, registered as a session SQL view.
+* extract: JSON Lines files and URLs (declared schema, no inference pass)
+  become raw records, registered as a session SQL view.
 * transform: durations to minutes, difficulty and run date; projections only.
 * load: append to Parquet partitioned by difficulty (or any list of columns),
   or to an external catalog table.
@@ -27,8 +27,7 @@ from prepflow.session import resolve_run_date, work_path
 from prepflow.sinks.catalog import append_table, ensure_external_table
 from prepflow.sinks.parquet import append_parquet, read_partitioned
 from prepflow.sinks.versions import read_units, replace_units
-from prepflow.sources.json_lines import read_json_lines
-from prepflow.sources.urls import read_json_urls
+from prepflow.sources.urls import read_json_urls, read_sources
 
 DEFAULT_VIEW = "recipes"
 DEFAULT_PARTITIONS = ("difficulty",)
@@ -46,14 +45,17 @@ def extract(
     view_name: str = DEFAULT_VIEW,
     output: str | None = None,
     schema: T.StructType = RECIPE_SCHEMA,
+    **fetching,
 ) -> DataFrame:
-    """Raw records of JSON Lines files, registered as ``view_name``.
+    """Raw records of JSON Lines files and URLs, registered as ``view_name``.
+
+    ``fetching`` holds options of :func:`read_sources` for URLs: ``raw_path``, ``fetched_schemes``, ``timeout``.
 
     With ``output`` the records are also stored there as Parquet, so the
     transform can run as a separate job; the view and result then read the
     stored copy, so the files are parsed once.
     """
-    records = read_json_lines(spark, path, schema)
+    records = read_sources(spark, path, schema, **fetching)
     if output is not None:
         records.write.mode("errorifexists").parquet(output)
         records = spark.read.schema(schema).parquet(output)
@@ -86,10 +88,11 @@ def run_pipeline(
     view_name: str = DEFAULT_VIEW,
     partition_by: Sequence[str] | str | None = DEFAULT_PARTITIONS,
     keyword: str | None = None,
+    **fetching,
 ) -> None:
-    """Extract, transform and load in one lazy plan and one write."""
+    """Extract, transform and load in one lazy plan and one write; URLs are fetched before it."""
     run_date = resolve_run_date(spark, run_date)
-    raw = extract(spark, source, view_name)
+    raw = extract(spark, source, view_name, **fetching)
     load(transform(raw, run_date, on_invalid, keyword), target, partition_by)
 
 
@@ -259,10 +262,11 @@ def run_to_catalog_table(
     database_location: str | None = None,
     view_name: str = DEFAULT_VIEW,
     keyword: str | None = None,
+    **fetching,
 ) -> str:
     """The pipeline into an external catalog table, created (with its database) when absent."""
     run_date = resolve_run_date(spark, run_date)
-    out = transform(extract(spark, source, view_name), run_date, on_invalid, keyword)
+    out = transform(extract(spark, source, view_name, **fetching), run_date, on_invalid, keyword)
     return load_table(out, database, table, location, partition_by, database_location)
 
 

@@ -13,7 +13,7 @@ lines more than once write them to a table first (see :func:`fetch_to_table`).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepflow.functions.json_lines import RECIPE_SCHEMA, RECORD, clean_line, decode_record, line_class
+from prepflow.session import work_path
+from prepflow.sources.json_lines import read_json_lines
 
 FETCHED_SCHEMA = T.StructType(
     [
@@ -31,12 +33,18 @@ FETCHED_SCHEMA = T.StructType(
 )
 
 _BATCH_LINES = 4096
+#: Schemes of paths that are fetched as URLs; Spark reads all other paths itself.
+FETCHED_SCHEMES = ("http", "https", "ftp")
 
 
-def _fetch_partition(url_col: str, timeout: float):
-    """The per-task fetch function, self-contained so executors need not import this package."""
+def _fetch_partition(url_col: str, timeout: float, opener: Callable | None = None):
+    """The per-task fetch function, self-contained so executors need not import this package.
+
+    ``opener(url, timeout=...)`` stands in for ``urllib.request.urlopen``.
+    """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import http.client
         import urllib.error
         import urllib.request
 
@@ -44,7 +52,7 @@ def _fetch_partition(url_col: str, timeout: float):
 
         def open_url(url: str):
             try:
-                resp = urllib.request.urlopen(url, timeout=timeout)
+                resp = (opener or urllib.request.urlopen)(url, timeout=timeout)
             except urllib.error.HTTPError as err:
                 raise RuntimeError(f"fetch of {url} failed with status {err.code}") from None
             except (urllib.error.URLError, TimeoutError, OSError) as err:
@@ -62,7 +70,10 @@ def _fetch_partition(url_col: str, timeout: float):
                 pending = b""
                 line_no = 0
                 while True:
-                    chunk = resp.read(1 << 20)
+                    try:
+                        chunk = resp.read(1 << 20)
+                    except (OSError, http.client.HTTPException) as err:
+                        raise RuntimeError(f"fetch of {url} stopped within its body ({err!r})") from None
                     if not chunk:
                         break
                     pending += chunk
@@ -144,3 +155,27 @@ def read_json_urls(
 ) -> DataFrame:
     """Fetch each URL once (into ``work_dir``) and parse its record lines."""
     return parse_fetched(fetch_to_table(urls, work_dir, url_col=url_col, timeout=timeout), schema)
+
+
+def read_sources(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: T.StructType = RECIPE_SCHEMA,
+    raw_path: str | None = None,
+    fetched_schemes: Sequence[str] = FETCHED_SCHEMES,
+    timeout: float = 30.0,
+) -> DataFrame:
+    """Records of JSON Lines files, folders and URLs, told apart by their scheme.
+
+    URLs are fetched once, even if listed twice, and the lines of their bodies
+    are stored as received in ``raw_path`` (default: a new folder of the shared one).
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    urls = [p for p in paths if "://" in p and p.partition("://")[0].lower() in fetched_schemes]
+    files = [p for p in paths if p not in urls]
+    if not urls:
+        return read_json_lines(spark, files, schema)
+    listed = spark.createDataFrame([(u,) for u in urls], "url string")
+    records = read_json_urls(spark, listed, raw_path or work_path(spark, "fetched"), timeout=timeout, schema=schema)
+    records = records.select(*schema.names)
+    return records.union(read_json_lines(spark, files, schema)) if files else records
