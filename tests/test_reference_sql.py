@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from prepflow.plans import current, etl, export_reports, feed_reports, history_reports
+from prepflow.plans import current, etl, export_reports, feed_reports, history_reports, versions
 from tests.reference import compare
 
 CASES = {
@@ -61,6 +61,7 @@ CASES = {
     "archive_replay_etl": (etl.archive_replay_etl, etl.ARCHIVE_REPLAY_ETL_REFERENCE_SQL),
     "json_scan_quarantine": (etl.json_scan_quarantine, etl.JSON_SCAN_QUARANTINE_REFERENCE_SQL),
     "backfill_runs_by_fetch_date": (etl.backfill_runs_by_fetch_date, etl.BACKFILL_RUNS_BY_FETCH_DATE_REFERENCE_SQL),
+    "current_recipes_scd2": (versions.current_recipes_scd2, versions.CURRENT_RECIPES_SCD2_REFERENCE_SQL),
     "current_recipes_upsert": (current.current_recipes_upsert, current.CURRENT_RECIPES_UPSERT_REFERENCE_SQL),
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from prepflow.plans import current, etl, history_reports
+from prepflow.plans import current, etl, history_reports, versions
 from prepflow.plans.tables import HISTORY_SCHEMA
 from prepflow.sinks.archive import ARCHIVE_SCHEMA, archive_lines, read_archive
 from prepflow.sinks.catalog import append_table, ensure_external_table
@@ -84,3 +84,15 @@ def test_table_with_odd_nested_names(spark, scratch):
     ensure_external_table(spark, "nesteddb", "t", rows.schema, f"{scratch}/t")
     append_table(rows, "nesteddb", "t")
     assert spark.table("nesteddb.t").select("s.`a b`").first()[0][0]["c-d"] == 1
+
+
+def test_versions_open_close_and_return(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in range(1, 6)]
+    runs = [("a", 1, "easy", days[0]), ("a", 1, "easy", days[1]), ("a", 2, "easy", days[2]), ("b", 9, "easy", days[0]), (None, 1, "easy", days[0])]
+    versions.create_versions(_rows(spark, *runs), scratch)
+    updates = _rows(spark, ("a", 1, "easy", None), ("b", 9, "easy", None), ("c", 3, "easy", None))
+    expected = {("a", 1, days[0], days[2]), ("a", 2, days[2], days[3]), ("a", 1, days[3], None), ("b", 9, days[0], None), ("c", 3, days[3], None)}
+    for _ in range(2):
+        versions.merge_versions(spark, scratch, updates, days[3])
+        rows = versions.read_versions(spark, scratch).collect()
+        assert {(r.url, r.cookTime, r.valid_from, r.valid_to) for r in rows} == expected and len(rows) == len(expected)
