@@ -168,11 +168,12 @@ def load_with_quarantine(
     records: DataFrame,
     target: str,
     quarantine: str,
-    run_date: str | _dt.date = RUN_DATE,
+    run_date: str | _dt.date | None = None,
     key: tuple[str, ...] = ("export_file", "line_no"),
 ) -> None:
     """Set invalid durations aside in their own table; load every row with NULL minutes for them.
 
+    Without a ``run_date`` the rows carry the session's current date.
     Rows whose durations are invalid keep NULL minutes and difficulty
     'unknown' in the main output, so the load never stops on bad text.
     """

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.plans.tables import archive_recipes
+from prepflow.session import work_path
 
 LABELS = ("easy", "medium", "hard")
 
@@ -41,32 +42,40 @@ def train_difficulty_model(labelled: DataFrame) -> PipelineModel:
 
 
 def predict_difficulty(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_difficulty`` (a label string) to rows with ``text``."""
-    labels = model.stages[0].labels
-    scored = model.transform(rows)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_difficulty", labels=labels)
+    """Add ``predicted_difficulty`` (a label string) to rows with ``text``; their own difficulty is not looked at."""
+    indexer, *stages = model.stages
+    scored = PipelineModel(stages).transform(rows)
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_difficulty", labels=indexer.labels)
     return to_label.transform(scored)
 
 
-def difficulty_from_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on records with valid durations; predict for those whose durations are missing or invalid."""
+def _archive_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and difficulty of every archived record, parsed once and stored, since each fitted stage reads them again."""
     records = archive_recipes(
         spark, data_dir, keep=("source_id", "fetch_id", "line_no"), fields=("url", "ingredients", "description", "prepTime", "cookTime")
-    ).withColumn("text", text_column())
-    labelled = records.where(F.col("difficulty").isin(*LABELS))
-    unknown = records.where(~F.col("difficulty").isin(*LABELS))
-    model = train_difficulty_model(labelled)
-    scored = predict_difficulty(model, unknown)
+    )
+    path = work_path(spark, "recipe-texts")
+    records.select("source_id", "fetch_id", "line_no", "url", "difficulty", text_column().alias("text")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def difficulty_from_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on records with valid durations; predict for those whose durations are missing or invalid."""
+    records = _archive_texts(spark, data_dir)
+    known = F.col("difficulty").isin(*LABELS)
+    scored = predict_difficulty(train_difficulty_model(records.where(known)), records.where(~known))
     return scored.select("source_id", "fetch_id", "line_no", "url", "predicted_difficulty")
 
 
-def held_out_accuracy(spark: SparkSession, data_dir: str, seed: int = 7) -> float:
-    """Accuracy on a random fifth of the labelled records, with the model fit on the rest."""
-    records = archive_recipes(
-        spark, data_dir, keep=("fetch_id", "line_no"), fields=("ingredients", "description", "prepTime", "cookTime")
-    ).withColumn("text", text_column())
-    labelled = records.where(F.col("difficulty").isin(*LABELS))
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    scored = predict_difficulty(train_difficulty_model(train), test)
-    row = scored.agg(F.avg((F.col("predicted_difficulty") == F.col("difficulty")).cast("double")).alias("a")).first()
-    return float(row["a"] or 0.0)
+def held_out_accuracy(spark: SparkSession, data_dir: str) -> tuple[float, float]:
+    """Accuracy on the labelled records of a fifth of the urls, and that of always guessing the commonest label.
+
+    All records of a recipe fall on one side of the split, so that the model is not tested on texts it has seen.
+    """
+    labelled = _archive_texts(spark, data_dir).where(F.col("difficulty").isin(*LABELS))
+    held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    train = labelled.where(~held)
+    commonest = train.groupBy("difficulty").count().orderBy(F.desc("count"), "difficulty").first()["difficulty"]
+    scored = predict_difficulty(train_difficulty_model(train), labelled.where(held))
+    share = lambda hit: F.coalesce(F.avg(hit.cast("double")), F.lit(0.0))
+    return tuple(scored.agg(share(F.col("predicted_difficulty") == F.col("difficulty")), share(F.col("difficulty") == commonest)).first())

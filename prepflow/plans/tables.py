@@ -13,6 +13,7 @@ from prepflow.functions.json_lines import RECIPE_FIELDS
 from prepflow.operators.feed_lines import ORIGIN_COLUMNS, feed_records
 from prepflow.session import read_table
 
+#: The run date that reports over stored tables stamp unless told another, so that they can be repeated.
 RUN_DATE = "2025-01-15"
 
 HISTORY_SCHEMA = T.StructType(
@@ -92,7 +93,3 @@ def archive_recipes(
     fields = list(dict.fromkeys([*fields, "prepTime", "cookTime"]))
     records = feed_records(feed_lines(spark, data_dir), keep=keep, fields=fields, where=where)
     return with_minutes(records, wrap_days=wrap_days)
-
-
-def run_date_col(run_date: str = RUN_DATE):
-    return F.lit(run_date).cast("date")
