@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -15,26 +15,40 @@ from pyspark.sql import functions as F
 from prepflow.llm.common import fold_of, hashed_share, stored
 from prepflow.session import read_table
 
-#: Contexts: the 1 to 4 letters before, and all letters of the word so far; slots per context; rows a table is sent in.
-ORDERS, SLOTS, SLICES = 5, 2**19, 32
+#: Contexts of a byte: the 1, 2, 3 and 5 bytes before it, the word so far, and that with the word before.
+ORDERS = 6
+#: Rows of a context's table (a power of 2), each with the 15 places that a half byte's bits can be at; counters per context.
+ROWS = 2**18
+SLOTS = ROWS * 16
+#: Rows a table is sent in.
+SLICES = 32
 #: Words of the documents that share one numbering (a longer document has its own).
 GROUP_WORDS = 4_500_000
 #: Words of a group's list that one row holds.
 LIST_WORDS = 30_000
-#: Bytes of words whose bits are worked on at once.
-BLOCK = 500_000
+#: Bytes whose contexts are found at once, bytes whose bits are worked on at once, and bytes that are read again where a long text is cut.
+BLOCK, STEP, LEAD = 500_000, 16_384, 64
+#: Share of the training documents that the mixing weights are learned from.
+ASIDE = 0.05
+#: Ends every text and stands before it; no UTF-8 text has this byte.
+_END = b"\xff"
 _PRIME = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+_LETTER = np.array([chr(b).isalpha() if b < 128 else b < 255 for b in range(256)])
+_FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1)
+#: Steps of a stored leaning.
+_SCALE = 10
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _leanings(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a 1 after each context, in steps of 1 / _SCALE, from the counts of 0 and 1 on the last axis."""
+    return np.rint(np.clip(np.log((counts[..., 1] + 0.05) / (counts[..., 0] + 0.05)) * _SCALE, -127, 127)).astype(np.int8)
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they come."""
 
@@ -43,131 +57,152 @@ class _Numbers(dict):
         return number
 
 
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the words, each closed by a blank, the hashed contexts of every byte, and where words start."""
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    sizes = np.array([len(w) + 1 for w in words])
-    starts = np.cumsum(sizes) - sizes
-    place = np.arange(len(data)) - np.repeat(starts, sizes)
-    wide = data.astype(np.uint64) + np.uint64(1)
-    found, context = [], np.zeros(len(data), np.uint64)
-    for k in range(1, ORDERS):
-        before = np.zeros(len(data), np.uint64)
-        before[k:] = wide[:-k]
-        context = context * np.uint64(257) + np.where(place >= k, before, np.uint64(0))
-        found.append(context)
+def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes of the texts, each closed by an end, about BLOCK at a time: the text each is from, its value, its contexts."""
+    parts, leads, owners, total = [], [], [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, len(text) + 1, BLOCK):
+            lead = _END * 8 + text[max(at - LEAD, 0) : at]
+            body = text[at : at + BLOCK] + (_END if at + BLOCK > len(text) else b"")
+            parts.append(lead + body), leads.append(len(lead)), owners.append(i)
+            total += len(body)
+            if total >= BLOCK:
+                yield _contexts(parts, leads, owners)
+                parts, leads, owners, total = [], [], [], 0
+    if parts:
+        yield _contexts(parts, leads, owners)
+
+
+def _contexts(parts: list[bytes], leads: list[int], owners: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, value and hashed contexts of every byte of the parts that comes after the part's lead."""
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    sizes = np.array([len(p) for p in parts])
+    places = np.arange(len(data))
+    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    use = places - starts >= np.repeat(leads, sizes)
+    before, found = np.zeros(len(data), np.uint64), []
+    for k in range(1, 6):
+        before[k:] |= data[:-k].astype(np.uint64) << np.uint64(8 * k - 8)
+        if k != 4:
+            found.append(before.copy())
     # The hash of the letters so far, as a difference of running sums that is shifted to the word's start.
-    powers = np.multiply.accumulate(np.full(len(data) + 1, _PRIME))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(wide * powers[:-1], dtype=np.uint64)])
-    back = np.multiply.accumulate(np.full(len(data) + 1, np.uint64(pow(int(_PRIME), -1, 2**64))))
-    first = np.repeat(starts, sizes)
-    found.append((sums[:-1] - sums[first]) * back[first])
-    return data, np.array([(c * np.uint64(2 * ORDERS) + np.uint64(k)) * _SPREAD for k, c in enumerate(found)]), starts
+    letter = _LETTER[data]
+    after = np.concatenate([[False], letter[:-1]])
+    first = np.maximum.accumulate(np.where(after, 0, places))
+    powers = np.multiply.accumulate(np.full(len(data), _PRIME))
+    back = np.multiply.accumulate(np.full(len(data), np.uint64(pow(int(_PRIME), -1, 2**64))))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_FOLDED[data] * powers, dtype=np.uint64)[:-1]])
+    word = (sums - sums[first]) * back[first]
+    ended = np.maximum.accumulate(np.where(after & ~letter | (data == 255), places, 0))
+    found += [word, word * _SPREAD + word[np.concatenate([[0], ended[:-1]])]]
+    mixed = np.array([(c[use] + np.uint64(k + 1)) * _SPREAD for k, c in enumerate(found)])
+    return np.repeat(owners, sizes)[use], data[use], mixed ^ mixed >> np.uint64(32)
 
 
 def _bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each of a byte's 8 bits: its place, its values, and its slots in the tables."""
     for j in range(8):
-        node = (data.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - j)
-        slots = ((contexts ^ node * np.uint64(0xD6E8FEB86659FD93)) * _SPREAD >> np.uint64(40)) % np.uint64(SLOTS)
-        yield j, data >> np.uint8(7 - j) & np.uint8(1), slots.astype(np.int64)
-
-
-def _blocks(words: list[bytes]) -> Iterator[slice]:
-    at = total = 0
-    for i, word in enumerate(words):
-        total += len(word) + 1
-        if total >= BLOCK:
-            yield slice(at, i + 1)
-            at, total = i + 1, 0
-    if at < len(words):
-        yield slice(at, len(words))
+        if j % 4 == 0:
+            half = data >> 4 if j == 0 else data & 15
+            known = np.uint64(0) if j == 0 else (data >> 4).astype(np.uint64) + np.uint64(1)
+            rows = ((contexts + known * np.uint64(0xD6E8FEB86659FD93)) * _SPREAD >> np.uint64(46)).astype(np.int64) * 16
+        yield j, half >> (3 - j % 4) & 1, rows + ((half | 16) >> (4 - j % 4))
 
 
 class ContextMixer:
-    """Logistic mixing of the predictions that the bit counts of each context give.
+    """Logistic mixing of the predictions that the bit counts of each context give, for every bit of a text.
 
-    The weights are those of a gate: the bit's place and how many contexts have
-    been seen before.  They are learned online, one small batch of words after
+    The weights are those of a gate: the bit's place and how many contexts
+    foretell it.  They are learned online, one small batch of bytes after
     the other.  An adaptive map then corrects the mixed probability by what
     followed such predictions.
     """
 
-    def __init__(self, tables: np.ndarray) -> None:
-        total = tables.sum(axis=2, dtype=np.float64)  # of context, slot, bit
-        self.lean = np.clip(_stretch((tables[:, :, 1] + 0.05) / (total + 0.1)), -12, 12).astype(np.float32)
-        self.sure = np.minimum(np.log1p(total) / 6, 1.5).astype(np.float32)
-        self.weights = np.full((8 * (ORDERS + 1), 2 * ORDERS), 0.15)
-        self.map = np.tile(_squash(np.linspace(-8, 8, 33)), (8 * (ORDERS + 1), 1))
-        self.seen = np.full(self.map.shape, 30.0)
-
-    def _inputs(self, j: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lean, sure = (np.stack([table[k][slots[k]] for k in range(ORDERS)]) for table in (self.lean, self.sure))
-        return np.concatenate([lean, lean * sure]).T, j * (ORDERS + 1) + (sure > 0).sum(axis=0)
-
-    def _refined(self, mixed: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cell = np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(np.int64)
-        return np.clip((_squash(mixed) + self.map[gate, cell]) / 2, 1e-6, 1 - 1e-6), cell
-
-    def learn(self, words: list[bytes], batch: int = 64, rate: float = 0.01) -> None:
-        """Go through the words once, adapting the weights and the map after each batch."""
-        for at in range(0, len(words), batch):
-            data, contexts, _ = _contexts(words[at : at + batch])
-            for j, bit, slots in _bits(data, contexts):
-                inputs, gate = self._inputs(j, slots)
-                mixed = np.clip((inputs * self.weights[gate]).sum(axis=1), -12, 12)
-                error = (bit - _squash(mixed)) * rate / np.sqrt(len(data))
-                np.add.at(self.weights, gate, error[:, None] * inputs)
-                _, cell = self._refined(mixed, gate)
-                np.add.at(self.seen, (gate, cell), 1)
-                np.add.at(self.map, (gate, cell), (bit - self.map[gate, cell]) / self.seen[gate, cell])
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each word with its closing blank."""
-        found = []
-        for part in _blocks(words):
-            data, contexts, starts = _contexts(words[part])
-            total = np.zeros(len(data))
-            for j, bit, slots in _bits(data, contexts):
-                inputs, gate = self._inputs(j, slots)
-                p, _ = self._refined(np.clip((inputs * self.weights[gate]).sum(axis=1), -12, 12), gate)
-                total += np.log10(np.where(bit == 1, p, 1 - p))
-            found.append(np.add.reduceat(total, starts))
-        return np.concatenate(found) if found else np.zeros(0)
-
-
-def _numbered(batches: Iterator[pd.DataFrame], kinds: int) -> Iterator[pd.DataFrame]:
-    """Documents as numbers of words, and for each group of documents its words with their counts in training documents.
-
-    A group's words come in rows without a document, ``first`` being the number of a row's first word;
-    each word has a count for every kind of text.
+    def __init__(self, counts: np.ndarray) -> None:
+        """``counts`` of 0 and 1 by context and slot, or the leanings that they give."""
+        self.lean = counts if counts.dtype == np.int8 else _leanings(counts)
+        self.weights = np.full((ORDERS, 8 * (ORDERS + 1)), 0.3 / _SCALE, np.float32)
+        self.map = np.tile(_squash(np.linspace(-8, 8, 33, dtype=np.float32)), (8 * (ORDERS + 1), 1))
+        self.seen = np.full(self.map.shape, 30.0, np.float32)
+
+    def _mixed(self, j: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        lean = np.stack([self.lean[k].take(slots[k]) for k in range(ORDERS)])
+        gate = j * (ORDERS + 1) + np.count_nonzero(lean, axis=0)
+        lean = lean.astype(np.float32)
+        mixed = np.clip(np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1)), -12, 12)
+        return lean, gate, mixed, gate * 33 + np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(np.int64)
+
+    def learn(self, texts: Iterable[bytes], batch: int = 2048, rate: float = 0.002) -> int:
+        """Go through the texts once, adapting the weights and the map after each batch; returns the bytes read."""
+        total, gates = 0, self.weights.shape[1]
+        for _, data, contexts in _blocks(texts):
+            total += len(data)
+            for at in range(0, len(data), batch):
+                for j, bit, slots in _bits(data[at : at + batch], contexts[:, at : at + batch]):
+                    lean, gate, mixed, cell = self._mixed(j, slots)
+                    error = bit - _squash(mixed)
+                    size = np.sqrt(np.bincount(gate, minlength=gates) + 1)
+                    for k in range(ORDERS):
+                        self.weights[k] += rate / _SCALE**2 * np.bincount(gate, error * lean[k], gates) / size
+                    n = np.bincount(cell, minlength=self.map.size).reshape(self.map.shape)
+                    self.seen += n
+                    self.map += (np.bincount(cell, bit, self.map.size).reshape(self.map.shape) - n * self.map) / self.seen
+        return total
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """log10 of the probability of each text with its end."""
+        found = np.zeros(len(texts))
+        for owner, data, contexts in _blocks(texts):
+            for at in range(0, len(data), STEP):
+                part = slice(at, at + STEP)
+                total = np.zeros(len(data[part]), np.float32)
+                for j, bit, slots in _bits(data[part], contexts[:, part]):
+                    _, _, mixed, cell = self._mixed(j, slots)
+                    p = np.clip((_squash(mixed) + self.map.take(cell)) / 2, 1e-6, 1 - 1e-6)
+                    total += np.log10(np.where(bit == 1, p, 1 - p))
+                first = owner[part][0]
+                sums = np.bincount(owner[part] - first, total)
+                found[first : first + len(sums)] += sums
+        return found
+
+
+def _encoded(batches: Iterator[pd.DataFrame]) -> Iterator[bytes]:
+    return ((text or "").encode() for batch in batches for text in batch["text"])
+
+
+def _numbered(batches: Iterator[pd.DataFrame], mixer: ContextMixer) -> Iterator[pd.DataFrame]:
+    """Documents with their scores and as numbers of words, and for each group of documents its words with their counts in training documents.
+
+    A group's words come in rows without a document, ``first`` being the number of a row's first word.
     """
     groups = 0
     numbers, rows, train, size = _Numbers(), [], [], 0
 
     def group() -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "held_out", "n_tokens", "numbers", "first", "words", "learned"]
-        types = {"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "first": "Int32"}
+        columns = ["doc_id", "held_out", "n_tokens", "score", "bits_per_byte", "numbers", "first", "words", "learned"]
+        types = {"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "score": "float64", "bits_per_byte": "float64", "first": "Int32"}
         key = (TaskContext.get().partitionId() << 24) + groups
         frame = lambda rows: pd.DataFrame(rows, columns=columns).astype(types).assign(group_id=key)
         yield frame(rows)
-        learned = np.bincount(np.concatenate([*train, np.zeros(0, np.int32)]), minlength=len(numbers) * kinds)
+        learned = np.bincount(np.concatenate([*train, np.zeros(0, np.int32)]), minlength=len(numbers))
         words = iter(numbers)
         for first in range(0, len(numbers), LIST_WORDS):
             part = [w.decode() for w in islice(words, LIST_WORDS)]
-            yield frame([(None, None, None, None, first, part, learned[first * kinds : (first + len(part)) * kinds])])
+            yield frame([(None, None, None, None, None, None, first, part, learned[first : first + len(part)])])
 
     for batch in batches:
-        for doc_id, text, held, kind in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["held_out"], batch["kind"]):
-            words = [*(text or "").encode().lower().split(), b""]
+        texts = [(text or "").encode() for text in batch["text"]]
+        for doc_id, text, held, score in zip(batch["doc_id"].astype("Int64"), texts, batch["held_out"], mixer.score(texts)):
+            words = [*text.lower().split(), b""]
             if rows and size + len(words) > GROUP_WORDS:
                 yield from group()
                 groups += 1
                 numbers, rows, train, size = _Numbers(), [], [], 0
             found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            rows.append((None if pd.isna(doc_id) else doc_id, bool(held), len(words), zlib.compress(found.tobytes(), 1), None, None, None))
+            bits = -score * np.log2(10) / (len(text) + 1)
+            rows.append((None if pd.isna(doc_id) else doc_id, bool(held), len(words), score, bits, zlib.compress(found.tobytes(), 1), None, None, None))
             if not held:
-                train.append(found * np.int32(kinds) + np.int32(kind))
+                train.append(found)
             size += len(words)
     if rows:
         yield from group()
@@ -175,14 +210,12 @@ def _numbered(batches: Iterator[pd.DataFrame], kinds: int) -> Iterator[pd.DataFr
 
 def _count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each bit followed each hashed context, in slices of the tables."""
-    tables = np.zeros((ORDERS, SLOTS * 2), np.float32)
-    for batch in batches:
-        words = [w.encode() for w in batch["word"]]
-        for part in _blocks(words):
-            data, contexts, _ = _contexts(words[part])
-            for _, bit, slots in _bits(data, contexts):
+    tables = np.zeros((ORDERS, SLOTS * 2), np.int32)
+    for _, data, contexts in _blocks(_encoded(batches)):
+        for at in range(0, len(data), STEP):
+            for _, bit, slots in _bits(data[at : at + STEP], contexts[:, at : at + STEP]):
                 for k in range(ORDERS):
-                    tables[k] += np.bincount(slots[k] * 2 + bit, minlength=SLOTS * 2)
+                    np.add.at(tables[k], slots[k] * 2 + bit, np.int32(1))
     if tables.any():
         for i, part in enumerate(tables.reshape(ORDERS * SLICES, -1)):
             yield pd.DataFrame({"slice": [i], "counts": [zlib.compress(part.tobytes(), 1)]})
@@ -192,88 +225,78 @@ def _add_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for i, counts in zip(batch["slice"], batch["counts"]):
-            total[i] = total.get(i, 0) + np.frombuffer(zlib.decompress(counts), np.float32)
+            total[i] = total.get(i, 0) + np.frombuffer(zlib.decompress(counts), np.int32).astype(np.int64)
     for i, counts in total.items():
-        yield pd.DataFrame({"slice": [i], "counts": [counts.tobytes()]})
+        lean = _leanings(counts.reshape(-1, 2))
+        yield pd.DataFrame({"slice": [i], "counts": [zlib.compress(np.minimum(counts, 2**31 - 1).astype(np.int32).tobytes(), 1)], "lean": [lean.tobytes()]})
+
+
+def _mixer_of(tables: DataFrame) -> ContextMixer:
+    lean = np.zeros((ORDERS * SLICES, SLOTS // SLICES), np.int8)
+    for i, part in tables.select("slice", "lean").toPandas().itertuples(index=False):
+        lean[i] = np.frombuffer(part, np.int8)
+    return ContextMixer(lean.reshape(ORDERS, SLOTS))
 
 
-def fit_mixer(words: DataFrame, max_words: int = 20_000) -> ContextMixer:
-    """Learn to spell new words from the known ``words`` (word).
+def fit_mixer(docs: DataFrame) -> ContextMixer:
+    """Learn to foretell the bytes of texts like those of ``docs`` (text).
 
-    Each word counts once in the context tables, which have a fixed size.  At most a fifth of the words, and
-    about ``max_words``, stay out of them: the mixing weights are learned from these, as from words never met.
+    A share ASIDE of the texts stays out of the context tables until the mixing weights are learned from it, as
+    from texts never met.  Each partition learns its own weights; their mean, by bytes read, is used.
     """
-    aside = hashed_share(F.col("word"), min(0.2, max_words / max(words.count(), 1)))
-    slices = words.where(~aside).mapInPandas(_count_bits, "slice int, counts binary").repartition("slice").mapInPandas(_add_slices, "slice int, counts binary")
-    tables = np.zeros((ORDERS * SLICES, SLOTS * 2 // SLICES), np.float32)
-    for i, counts in slices.toPandas().itertuples(index=False):
-        tables[i] = np.frombuffer(counts, np.float32)
-    mixer = ContextMixer(tables.reshape(ORDERS, SLOTS, 2))
-    mixer.learn([x.word.encode() for x in words.where(aside).orderBy(F.xxhash64("word")).select("word").collect()])
+    context = docs.sparkSession.sparkContext
+    # Every task sends whole tables, so there are no more tasks than keep the cluster busy.
+    tasks = 2 * context.defaultParallelism
+    aside = hashed_share(F.coalesce("text", F.lit("")), ASIDE)
+    counted = lambda rows: rows.select("text").coalesce(tasks).mapInPandas(_count_bits, "slice int, counts binary")
+    added = lambda slices: slices.repartition("slice").mapInPandas(_add_slices, "slice int, counts binary, lean binary")
+    main = stored(added(counted(docs.where(~aside))), "context-counts")
+    start = context.broadcast(_mixer_of(main))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mixer = ContextMixer(start.value.lean)
+        if size := mixer.learn(_encoded(batches)):
+            yield pd.DataFrame({"size": [size], "weights": [mixer.weights.tobytes()], "map": [mixer.map.tobytes()]})
+
+    learned = docs.where(aside).select("text").coalesce(tasks).mapInPandas(learn, "size bigint, weights binary, map binary").toPandas()
+    mixer = _mixer_of(added(main.select("slice", "counts").unionByName(counted(docs.where(aside)))))
+    if len(learned):
+        mean = lambda column, like: np.average([np.frombuffer(x, np.float32) for x in learned[column]], axis=0, weights=learned["size"]).astype(np.float32).reshape(like.shape)
+        mixer.weights, mixer.map = mean("weights", mixer.weights), mean("map", mixer.map)
+    start.unpersist()
     return mixer
 
 
-def score_texts(docs: DataFrame, held_fold: int = 1, max_kinds: int = 8) -> DataFrame:
-    """log10 probability of every text of ``docs`` (doc_id, text, lang), learned from the documents outside ``held_fold``.
+def score_texts(docs: DataFrame, held_fold: int = 1) -> DataFrame:
+    """log10 probability of every text of ``docs`` (doc_id, text), learned from the documents outside ``held_fold``.
 
-    doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.  Tokens are the words between
-    ASCII white space, A-Z lower-cased, and one end per text.  base_score is that of
-    smoothed word counts.
+    doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.  score is that of a
+    ``ContextMixer``, which foretells every bit of the text's UTF-8 bytes and of one end per text from the bytes and words before.
 
-    The model foretells a known word by its counts and spells others with a ``ContextMixer``; the chance
-    that a word is new is the share of words seen once.  Counts are kept for each of the ``max_kinds`` most common
-    languages of training documents and for the rest.  Which of them a text follows is
-    learned while reading it, word by word, from the text alone.  A null text is empty: its end is its only token.
+    base_score is that of smoothed word counts, for comparison.  Its tokens are the words between
+    ASCII white space, A-Z lower-cased, and the end.  A null text is empty: its end is all there is to foretell.
     """
-    spark = docs.sparkSession
     held = F.coalesce(fold_of(F.col("doc_id")) == held_fold, F.lit(False))
-    common = docs.where(~held & F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_kinds).collect()
-    names, kinds = [x.lang for x in common], len(common) + 1
-    kind = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("lang")), F.lit(0)).cast("int")
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, numbers binary, first int, words array<string>, learned array<bigint>, group_id bigint"
-    groups = docs.select("doc_id", "text", held.alias("held_out"), kind.alias("kind")).mapInPandas(lambda batches: _numbered(batches, kinds), schema)
+    mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(docs.where(~held)))
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, score double, bits_per_byte double, numbers binary, first int, words array<string>, learned array<bigint>, group_id bigint"
+    groups = docs.select("doc_id", "text", held.alias("held_out")).mapInPandas(lambda batches: _numbered(batches, mixer.value), schema)
     groups = stored(groups, "numbered-texts")
-    counted = F.transform("words", lambda w, i: F.struct((F.col("first") + i).alias("number"), w.alias("word"), F.slice("learned", i * kinds + 1, kinds).alias("learned")))
+    counted = F.transform("words", lambda w, i: F.struct((F.col("first") + i).alias("number"), w.alias("word"), F.get("learned", i).alias("learned")))
     lists = groups.where("words IS NOT NULL").select("group_id", F.explode_outer(counted).alias("w")).select(F.col("group_id").alias("table_id"), "w.*")
-    by_kind = [F.sum(F.get("learned", F.lit(k))).alias(f"k{k}") for k in range(kinds)]
-    words = lists.groupBy("word").agg(*by_kind).select("word", F.array(*[f"k{k}" for k in range(kinds)]).alias("by_kind"))
-    words = stored(words.withColumn("learned", F.aggregate("by_kind", F.lit(0).cast("bigint"), lambda a, b: a + b)), "word-counts")
-    seen = F.col("learned") > 0
-    totals = [F.coalesce(F.sum(F.get("by_kind", F.lit(k))), F.lit(0)).alias(f"k{k}") for k in range(kinds)]
-    distinct, once, *sizes = words.agg(F.count_if(seen), F.count_if(F.col("learned") == 1), *totals).first()
-    total, sizes = sum(sizes), np.array(sizes, np.float64)
-    mixer = spark.sparkContext.broadcast(fit_mixer(words.where(seen).select("word")))
-    new = (once + 1) / (total + 2)
-
-    @F.pandas_udf("double")
-    def spelled(word: pd.Series) -> pd.Series:
-        return pd.Series(mixer.value.score([w.encode() for w in word]) + np.log10(new))
-
-    spelling = words.where(~seen).withColumn("spelled", spelled("word")).unionByName(words.where(seen).withColumn("spelled", F.lit(-400.0)))
-    scored = spelling.select("word", "by_kind", "spelled", F.octet_length("word").alias("bytes"))
-    looked_up = lists.select("table_id", "number", "word").join(scored, "word")
-    looked_up = looked_up.select("table_id", "number", *[F.get("by_kind", F.lit(k)).alias(f"k{k}") for k in range(kinds)], "spelled", "bytes")
+    words = stored(lists.groupBy("word").agg(F.sum("learned").alias("learned")), "word-counts")
+    distinct, total = words.agg(F.count_if(F.col("learned") > 0), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    looked_up = lists.select("table_id", "number", "word").join(words, "word").select("table_id", "number", "learned")
 
     def add_up(texts: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values("number")
-        by_kind, size = table[[f"k{k}" for k in range(kinds)]].to_numpy(np.float64), table["bytes"].to_numpy()
-        learned = by_kind.sum(axis=1)
+        learned = table.sort_values("number")["learned"].to_numpy()
         base = np.log10((learned + 0.5) / (total + 0.5 * (distinct + 1)))
-        # A kind's own counts, with a share of all counts for words that it lacks.
-        share = 0.95 * by_kind / np.maximum(sizes, 1) + (0.05 + 0.95 * (sizes == 0)) * learned[:, None] / max(total, 1)
-        by_word = np.log10((1 - new) * share + 10.0 ** table["spelled"].to_numpy()[:, None])
-        # Weights that follow the text word by word multiply up to this sum over kinds.
-        prior = np.log10((sizes + 1) / (sizes + 1).sum())
         found = []
         for numbers in texts["numbers"]:
             at = np.frombuffer(zlib.decompress(numbers), np.int32)
-            paths = prior + by_word[at].sum(axis=0)
-            score = paths.max() + np.log10((10.0 ** (paths - paths.max())).sum())
-            found.append((np.count_nonzero(learned[at]), base[at].sum(), score, -score * np.log2(10) / (size[at] + 1).sum()))
-        columns = ["n_known", "base_score", "score", "bits_per_byte"]
-        return pd.concat([texts[["doc_id", "held_out", "n_tokens"]].reset_index(drop=True), pd.DataFrame(found, columns=columns)], axis=1).assign(train_tokens=total)
+            found.append((np.count_nonzero(learned[at]), base[at].sum()))
+        return pd.concat([texts.drop(columns=["group_id", "numbers"]).reset_index(drop=True), pd.DataFrame(found, columns=["n_known", "base_score"])], axis=1).assign(train_tokens=total)
 
-    texts = groups.where("words IS NULL").select("group_id", "doc_id", "held_out", "n_tokens", "numbers")
+    texts = groups.where("words IS NULL").select("group_id", "doc_id", "held_out", "n_tokens", "score", "bits_per_byte", "numbers")
     result = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double"
     return texts.groupBy("group_id").cogroup(looked_up.groupBy("table_id")).applyInPandas(add_up, result)
 

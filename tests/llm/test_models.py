@@ -66,6 +66,18 @@ def test_mixer_gives_probabilities():
     assert mixer.score([b"ab", b"c"])[0] == pytest.approx(mixer.score([b"ab"])[0])
 
 
+def test_scores_follow_contexts_across_words(spark):
+    # Both orders have the same words, so only contexts that reach over blanks tell them apart.
+    words = prose(1, 12).split()
+    rows = [(k, " ".join(words)) for k in range(200, 300)]
+    held = [k for k in range(60) if fold(k) == 1][:2]
+    rows += [(held[0], " ".join(words)), (held[1], " ".join(words[::-1]))]
+    found = {r.doc_id: r for r in lm_scoring.score_texts(documents(spark, rows)).collect()}
+    usual, turned = found[held[0]], found[held[1]]
+    assert usual.base_score == pytest.approx(turned.base_score) and usual.score > turned.score + 5
+    assert usual.bits_per_byte == pytest.approx(-usual.score * math.log2(10) / (len(rows[0][1]) + 1))
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
