@@ -78,6 +78,14 @@ def test_scores_follow_contexts_across_words(spark):
     assert usual.bits_per_byte == pytest.approx(-usual.score * math.log2(10) / (len(rows[0][1]) + 1))
 
 
+def test_long_unseen_words_have_a_score(spark):
+    held = next(k for k in range(60) if fold(k) == 1)
+    blob = prose(7, 900).replace(" ", "")  # made up, like encoded data without blanks
+    rows = [(k, prose(k, 30)) for k in range(200, 230)] + [(held, f"some words {blob} and more")]
+    found = {r.doc_id: r for r in lm_scoring.score_texts(documents(spark, rows)).collect()}
+    assert math.isfinite(found[held].score) and found[held].score < -323 and found[held].bits_per_byte > 0
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
