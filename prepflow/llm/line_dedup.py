@@ -6,86 +6,86 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from prepflow.llm.common import bound, packed
+from prepflow.llm.common import bound, packed, stored
 from prepflow.session import read_table
 
-#: A line of this many words is a chunk of its own.
-LONG_LINE = 12
-#: One in so many ends of shorter lines is a boundary.
-_SHORT_LINES = 4
-
 
 def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+    """Lines of a text, each with the blank lines after it; joined by line ends they give the text again."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
-def _chunks(text: Column) -> Column:
-    """Consecutive chunks of a text: start, length (both in lines), key (a hash of the lines) and words.
+def _windows(text: Column, min_words: int) -> Column:
+    """The shortest runs of lines with ``min_words`` words from each line on, and up to each line: start, length, key (a hash of the lines).
 
-    A rolling hash over the hashes of two lines decides where runs of short lines are
-    cut, so the boundaries depend on nearby lines alone and move with them.
+    A passage of that many words is made up of such runs, whatever stands around it.  Blank lines do not count.
     """
     spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     mark = lambda line: F.struct(F.xxhash64(line).alias("hash"), F.when(F.trim(line) == "", 0).otherwise(spaces(line) + 1).alias("words"))
+    most = min_words + 1  # lines of a run: only a text's first line can be blank
+
+    def needed(run: Column) -> Column:
+        """Lines of the run that it takes to reach the words; null if it has too few."""
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"))
+        add = lambda a, x: F.when(a["words"] >= min_words, a).otherwise(F.struct((a["n"] + 1).alias("n"), (a["words"] + x["words"]).alias("words")))
+        return F.aggregate(run, start, add, lambda a: F.when(a["words"] >= min_words, a["n"]))
 
-    def cut(lines: Column) -> Column:
-        ends = lambda i: (
-            (i == F.size(lines) - 1)
-            | (F.get(lines, i)["words"] >= LONG_LINE)
-            | F.coalesce(F.get(lines, i + 1)["words"] >= LONG_LINE, F.lit(False))
-            | (F.pmod(F.xxhash64(F.get(lines, i - 1)["hash"], F.get(lines, i)["hash"]), F.lit(_SHORT_LINES)) == 0)
-        )
-        return bound(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends), lambda at: F.transform(at, lambda end, k: chunk(lines, F.coalesce(F.get(at, k - 1) + 1, F.lit(0)), end)))
+    def runs(lines: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        code = lambda start, n: start.cast("bigint") * (most + 1) + n
+        onward = F.transform(places, lambda i: code(i, needed(F.slice(lines, i + 1, most))))
+        back = lambda i: needed(F.reverse(F.slice(lines, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most)))))
+        upto = F.transform(places, lambda i: bound(back(i), lambda n: code(i + 1 - n, n)))
+        found = F.filter(F.array_distinct(F.concat(onward, upto)), lambda c: c.isNotNull())
+        return F.transform(found, lambda c: run(lines, F.floor(c / (most + 1)).cast("int"), F.pmod(c, F.lit(most + 1)).cast("int")))
 
-    def chunk(lines: Column, start: Column, end: Column) -> Column:
-        run = F.slice(lines, start + 1, end - start + 1)
-        return F.struct(
-            start.alias("start"),
-            (end - start + 1).alias("length"),
-            F.xxhash64(F.transform(run, lambda x: x["hash"])).alias("key"),
-            F.aggregate(run, F.lit(0), lambda total, x: total + x["words"]).alias("words"),
-        )
+    def run(lines: Column, start: Column, length: Column) -> Column:
+        key = F.xxhash64(F.transform(F.slice(lines, start + 1, length), lambda x: x["hash"]))
+        return F.struct(start.alias("start"), length.alias("length"), key.alias("key"))
 
-    return bound(F.transform(_lines(text), mark), cut)
+    return bound(F.transform(_lines(text), lambda line: bound(F.substring_index(line, "\n", 1), mark)), runs)
 
 
 def _text_of(lines: Column, start: Column, length: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, length), "\n")
+    """Text of some lines without the blank ones after each."""
+    return F.array_join(F.transform(F.slice(lines, start + 1, length), lambda line: F.substring_index(line, "\n", 1)), "\n")
 
 
-def repeated_chunks(rows: DataFrame, min_words: int) -> DataFrame:
-    """Chunks of ``rows`` (row_key, doc_id, text) that stand earlier elsewhere, in runs of ``min_words`` words or more.
+def repeated_passages(rows: DataFrame, min_words: int) -> DataFrame:
+    """Passages of ``rows`` (row_key, doc_id, text) with ``min_words`` words or more that stand earlier elsewhere.
 
-    row_key, start and length of the chunk, and ``first`` (doc_id, row_key,
-    start), its first occurrence by document id.
+    row_key, start and length (in lines) of the passage, and ``first`` (row_key,
+    start, length), where it stands first by document id.
     """
-    chunks = (
-        rows.select("row_key", "doc_id", _chunks(F.col("text")).alias("chunks"))
-        .select("row_key", "doc_id", F.explode_outer("chunks").alias("c"))
-        .where("c.words > 0")
-        .select("c.key", F.struct("doc_id", "row_key", "c.start").alias("place"), "c.length", "c.words")
-        .checkpoint()
+    windows = stored(
+        rows.select("row_key", "doc_id", F.explode_outer(_windows(F.col("text"), min_words)).alias("w"))
+        .where("w.key IS NOT NULL")
+        .select("w.key", F.struct("doc_id", "row_key", "w.start").alias("place"), "w.length"),
+        "line-windows",
+    )
+    first = windows.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = windows.join(first.select("key", "first"), "key").where("NOT place <=> first").select(
+        "place.row_key", "place.start", (F.col("place.start") + F.col("length")).alias("end"), F.col("first.row_key").alias("other"), (F.col("place.start") - F.col("first.start")).alias("offset")
     )
-    first = chunks.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = chunks.join(first.select("key", "first"), "key").where("NOT place <=> first")
-    repeats = repeats.select("place.row_key", "place.start", "length", "words", "first").distinct()
-    in_order = Window.partitionBy("row_key").orderBy("start")
-    run = F.col("start") + F.col("length") - F.sum("length").over(in_order)
-    return (
-        repeats.withColumn("run", run)
-        .withColumn("run_words", F.sum("words").over(Window.partitionBy("row_key", "run")))
-        .where(F.col("run_words") >= min_words)
-        .select("row_key", "start", "length", "first")
-        .checkpoint()
+    # Runs that overlap in both texts become one passage, so that its text is fetched once.
+    in_order = Window.partitionBy("row_key", "other", "offset").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        repeats.withColumn("opens", F.when(F.col("start") < reached, 0).otherwise(1))
+        .withColumn("passage", F.sum("opens").over(in_order))
+        .groupBy("row_key", "other", "offset", "passage")
+        .agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"))
     )
+    first = F.struct(F.col("other").alias("row_key"), (F.col("start") - F.col("offset")).alias("start"), "length")
+    return stored(passages.select("row_key", "start", "length", first.alias("first")), "repeated-passages")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """``docs`` without passages that an earlier document (or place) already holds.
 
-    A passage is a run of repeated chunks of ``min_words`` words at least; its first
-    occurrence, by document id, stays, so no text is lost.  A chunk goes only
-    if its bytes equal those of the first occurrence.  Documents keep their rows and columns,
+    A passage is a run of whole lines with ``min_words`` words at least, blank lines between them or not.  Of
+    every line that goes an earlier copy stays, by document id, so no text is lost.  A passage goes only
+    if the bytes of its lines equal those of the first occurrence.  Documents keep their rows and columns,
     even if no text remains; n_chars, where present, follows the new text.
     Shorter repeated lines, null and empty texts stay as they are.  Rows alike
     in id and text count as one document.
@@ -93,12 +93,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     rows = packed(docs, "document").select(
         "document", F.col("document.doc_id").alias("doc_id"), F.col("document.text").alias("text")
     ).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    repeats = repeated_chunks(rows.where("text IS NOT NULL").select("row_key", "doc_id", "text"), min_words)
-    wanted = repeats.select("first", "length").distinct().groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct("first", "length")).alias("places"))
+    repeats = repeated_passages(rows.where("text IS NOT NULL").select("row_key", "doc_id", "text"), min_words)
+    wanted = repeats.select("first").distinct().groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list("first").alias("places"))
     kept = (
         rows.select("row_key", "text")
         .join(wanted, "row_key")
-        .select(bound(_lines(F.col("text")), lambda lines: F.transform("places", lambda p: F.struct(p["first"].alias("first"), _text_of(lines, p["first"]["start"], p["length"]).alias("kept")))).alias("found"))
+        .select(bound(_lines(F.col("text")), lambda lines: F.transform("places", lambda p: F.struct(p.alias("first"), _text_of(lines, p["start"], p["length"]).alias("kept")))).alias("found"))
         .select(F.explode_outer("found").alias("f"))
         .select("f.*")
         .dropDuplicates(["first"])  # leaves the rows where the next join wants them

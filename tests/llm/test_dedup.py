@@ -90,6 +90,13 @@ def test_repeated_passages_go_but_their_first_copy_stays(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_repeated_paragraphs_with_blank_lines_between_go(spark):
+    passage = "\n\n".join(prose(k, 25) for k in range(5))
+    rows = [(1, f"{prose(20, 15)}\n\n{passage}\n\n{prose(21, 15)}"), (2, f"{prose(22, 15)}\n{passage}\n\n\n{prose(23, 15)}")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: f"{prose(22, 15)}\n{prose(23, 15)}"}
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     items = [(k, prose(300 + k, 12 + 7 * k)) for k in range(8)] + [(20, "too short"), (21, None), (None, prose(3, 20))]
     edited = items[5][1].split()
