@@ -97,6 +97,15 @@ def test_repeated_paragraphs_with_blank_lines_between_go(spark):
     assert found == {1: rows[0][1], 2: f"{prose(22, 15)}\n{prose(23, 15)}"}
 
 
+@pytest.mark.parametrize(("lines", "words"), [(10, 6), (8, 8), (20, 5)])
+def test_repeated_short_lines_go_whatever_surrounds_them(spark, lines, words):
+    around = lambda k: "\n".join(prose(10_000 + 10 * k + i, 4) for i in range(5))
+    passages = ["\n".join(prose(100 * k + i, words) for i in range(lines)) for k in range(40)]
+    rows = [(2 * k + j, f"{around(2 * k + j)}\n{p}\n{around(500 + 2 * k + j)}") for k, p in enumerate(passages) for j in (0, 1)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {i: f"{around(i)}\n{around(500 + i)}" if i % 2 else text for i, text in rows}
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     items = [(k, prose(300 + k, 12 + 7 * k)) for k in range(8)] + [(20, "too short"), (21, None), (None, prose(3, 20))]
     edited = items[5][1].split()
