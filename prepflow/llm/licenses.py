@@ -2,46 +2,103 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.llm.common import bound, words_of
 from prepflow.llm.passages import find_contained
 from prepflow.session import read_table
 
-#: Customary notices of public licences: SPDX identifier and wording.
+#: Customary notices of public licences that are told by most of their wording: SPDX identifier and wording.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+]
+_GNU = [
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Notices in which every word counts, since one word or number tells a licence or version from another.
+EXACT_NOTICES = [
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    ("MIT", "under the MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    # The second condition is followed by the disclaimer in one, by a third condition in the other.
+    ("BSD-2-Clause", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY"),
+    ("ISC", "with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC0-1.0", "Creative Commons Zero v1.0"),
+    *[
+        (name, f"GNU {kind} Public License{link} version {version}")
+        for name, kind, version in _GNU
+        for link in ("", " as published by the Free Software Foundation,", " as published by the Free Software Foundation, either")
+    ],
+    *[
+        (f"CC-{code}-{version}", f"{name} {version}")
+        for code, long in _CREATIVE_COMMONS.items()
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+        for name in (f"CC {code}", f"Creative Commons {long}")
+    ],
 ]
 
 
 def license_notices(spark: SparkSession) -> DataFrame:
-    """The customary notices: known_id (their number), license, text."""
-    return spark.createDataFrame([(k, *x) for k, x in enumerate(NOTICES)], "known_id int, license string, text string")
+    """The customary notices: known_id (their number), license, text, exact."""
+    rows = [(*x, False) for x in NOTICES] + [(*x, True) for x in EXACT_NOTICES]
+    return spark.createDataFrame([(k, *x) for k, x in enumerate(rows)], "known_id int, license string, text string, exact boolean")
+
+
+def _spaced(text: Column) -> Column:
+    """The words of a text, with one blank before and after each."""
+    return F.concat(F.lit(" "), F.array_join(words_of(text), " "), F.lit(" "))
+
+
+def _find_exact(docs: DataFrame, notices: DataFrame) -> DataFrame:
+    """Notices whose words all stand in a document, one after the other: doc_id, license, containment, first_word."""
+    notices = notices.select("license", _spaced(F.col("text")).alias("phrase")).where(F.length("phrase") > 2)
+    # Notices that open alike are looked for only where their first two words stand.
+    groups = notices.groupBy(F.concat(F.substring_index("phrase", " ", 3), F.lit(" ")).alias("opening")).agg(F.collect_list(F.struct("license", "phrase")).alias("notices"))
+    groups = groups.agg(F.collect_list(F.struct("opening", "notices")).alias("groups"))
+
+    def found(text: Column) -> Column:
+        likely = F.flatten(F.transform(F.filter("groups", lambda g: F.contains(text, g["opening"])), lambda g: g["notices"]))
+        # Blanks before the notice, less the one that opens the text, count the words before it.
+        before = lambda n: F.call_function("substring_index", text, n["phrase"], F.lit(1))
+        place = lambda n: F.length(before(n)) - F.length(F.replace(before(n), F.lit(" "), F.lit("")))
+        return F.transform(F.filter(likely, lambda n: F.contains(text, n["phrase"])), lambda n: F.struct(n["license"].alias("license"), place(n).alias("first_word")))
+
+    return (
+        docs.select("doc_id", "text").crossJoin(F.broadcast(groups))
+        .select("doc_id", F.explode_outer(bound(_spaced(F.col("text")), found)).alias("f"))
+        .where("f IS NOT NULL")
+        .select("doc_id", "f.license", F.lit(1.0).alias("containment"), "f.first_word")
+    )
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """Licences whose notice stands in a document: doc_id, license, containment, first_word.
 
-    ``notices`` has known_id (unique), license and text; ``docs`` doc_id and text.
-    At least 0.8 of a notice's five-word shingles must stand together.  Documents
+    ``notices`` has known_id (unique), license, text and exact; ``docs`` doc_id and text.
+    All words of an exact notice, and of one with fewer than five, must stand together in order; of
+    others at least 0.8 of the five-word shingles.  Documents
     without a notice, null and empty texts give no row; a repeated notice gives one.
     """
-    found = find_contained(docs, notices)
+    exact = F.col("exact") | (F.size(words_of(F.col("text"))) < 5)
+    alike = find_contained(docs, notices.where(~exact)).join(F.broadcast(notices.select("known_id", "license")), "known_id")
     return (
-        found.join(F.broadcast(notices.select("known_id", "license")), "known_id")
+        alike.select("doc_id", "license", "containment", "first_word")
+        .unionByName(_find_exact(docs, notices.where(exact)))
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     )

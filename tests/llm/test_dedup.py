@@ -124,3 +124,22 @@ def test_licence_notices(spark):
     rows = [(1, f"{prose(1, 80)}\nReleased under the MIT License.\n"), (2, "This license is mine"), (3, None), (4, "x Licensed under CC BY-NC 4.0. Licensed under the Apache License, Version 2.0.")]
     found = licenses.scan_licenses(documents(spark, rows), licenses.license_notices(spark)).collect()
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (4, "CC-BY-NC-4.0"), (4, "Apache-2.0")}
+
+
+def test_licence_versions_and_short_notices(spark):
+    gnu = "you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation; either version {} of the License, or"
+    bsd = "Redistributions in binary form must reproduce the above notice in the documentation and/or other materials provided with the distribution.\n{}THIS SOFTWARE IS PROVIDED BY THE AUTHORS"
+    third = "Neither the name of the author nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    texts = {
+        "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+        "GPL-2.0": gnu.format("General", 2), "GPL-3.0": gnu.format("General", 3), "AGPL-3.0": gnu.format("Affero General", 3),
+        "LGPL-2.1": gnu.format("Lesser General", 2.1), "LGPL-3.0": gnu.format("Lesser General", 3),
+        "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(third),
+        "ISC": "Permission to use this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "CC0 1.0 Universal", "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-SA-3.0": "Creative Commons Attribution-ShareAlike 3.0 Unported",
+    }
+    rows = [(k, f"{prose(k, 9)}\n{text}\n{prose(k + 50, 9)}") for k, text in enumerate(texts.values())]
+    found = licenses.scan_licenses(documents(spark, rows), licenses.license_notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+    assert next(r.first_word for r in found if r.doc_id == 0) == 9
