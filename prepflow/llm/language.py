@@ -56,12 +56,12 @@ def _blocks(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:
 
 
 class LanguageModel:
-    """Bit-sliced Bloom filters: bit k of a slot belongs to the filter of ``languages[k]``."""
+    """Bit-sliced Bloom filters: bit k % 64 of a slot in row k // 64 belongs to the filter of ``languages[k]``."""
 
     def __init__(self, languages: list[str], filters: np.ndarray) -> None:
         self.languages, self.filters = languages, filters
-        bits = [np.uint64(1) << np.uint64(k) for k in range(len(languages))]
-        self.false = np.array([np.count_nonzero(filters & b) / SLOTS for b in bits]) ** HASHES
+        bits = [(filters[k // 64], np.uint64(1) << np.uint64(k % 64)) for k in range(len(languages))]
+        self.false = np.array([np.count_nonzero(row & b) / SLOTS for row, b in bits]) ** HASHES
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language and score (its share of all languages' matches) of each text."""
@@ -70,11 +70,13 @@ class LanguageModel:
         for rows, parts in _blocks(texts):
             grams, owner, count = _grams(parts)
             where = np.asarray(rows)
-            masks = np.bitwise_and.reduce([self.filters[s] for s in _slots(grams)])
+            slots = _slots(grams)
             np.add.at(letters, where, count)
             np.add.at(grams_of, where, np.bincount(owner, minlength=len(parts)))
             for j in range(k):
-                np.add.at(found[:, j], where, np.bincount(owner, (masks >> np.uint64(j)) & np.uint64(1), minlength=len(parts)))
+                if j % 64 == 0:
+                    masks = np.bitwise_and.reduce([self.filters[j // 64][s] for s in slots])
+                np.add.at(found[:, j], where, np.bincount(owner, (masks >> np.uint64(j % 64)) & np.uint64(1), minlength=len(parts)))
         if not k:
             return pd.DataFrame({"lang_pred": ["und"] * n, "score": np.zeros(n)})
         right = np.maximum((found - grams_of[:, None] * self.false) / (1 - self.false), 0)
@@ -87,8 +89,7 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, max_rows: int = 8_000) -> LanguageModel:
     """Learn the n-grams of each language from ``docs`` (doc_id, text, lang).
 
-    At most about ``max_rows`` documents, chosen by a hash of their id, are read; up to 64
-    languages.  A language's filter holds the n-grams that are about as frequent there as in the
+    At most about ``max_rows`` documents, chosen by a hash of their id, are read.  A language's filter holds the n-grams that are about as frequent there as in the
     language that uses them most.  Rows with a null text or language teach nothing.
     """
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
@@ -103,13 +104,13 @@ def fit_languages(docs: DataFrame, max_rows: int = 8_000) -> LanguageModel:
 
     counts = docs.select("text", "lang").mapInPandas(count, "lang string, gram bigint, n bigint")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 2").toPandas()
-    languages = sorted(table["lang"].unique())[:64]
+    languages = sorted(table["lang"].unique())
     table["share"] = table["n"] / table.groupby("lang")["n"].transform("sum")
     table = table[table["share"] >= 0.5 * table.groupby("gram")["share"].transform("max")]
-    filters = np.zeros(SLOTS, np.uint64)
+    filters = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
     for k, lang in enumerate(languages):
         for slots in _slots(table.loc[table["lang"] == lang, "gram"].to_numpy(np.int64).astype(np.uint64)):
-            np.bitwise_or.at(filters, slots, np.uint64(1) << np.uint64(k))
+            np.bitwise_or.at(filters[k // 64], slots, np.uint64(1) << np.uint64(k % 64))
     return LanguageModel(languages, filters)
 
 

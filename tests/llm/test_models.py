@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,15 @@ def test_language_of_held_out_documents(spark):
     assert language.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_more_than_64_languages(spark):
+    own = lambda k: str.maketrans("abcdefghij", "".join(chr(0x4E00 + 10 * k + i) for i in range(10)))
+    rows = [(k, prose(k, 200).translate(own(k % 70))) for k in range(420)]
+    docs = documents(spark, rows).withColumn("lang", F.format_string("l%02d", F.col("doc_id") % 70))
+    model = language.fit_languages(docs)
+    found = model.predict(pd.Series([text for _, text in rows[:70]]))
+    assert found["lang_pred"].tolist() == [f"l{k:02d}" for k in range(70)]
+
+
 def test_scores_match_brute_force_counts(spark):
     rows = [(k, prose(k % 25, 30) + " The the end") for k in range(60)] + [(90, None), (91, ""), (None, "a b")]
     found = {r.doc_id: r for r in lm_scoring.score_texts(documents(spark, rows)).collect()}
