@@ -12,9 +12,9 @@ Errors are raised to the caller; the session is left running.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +111,18 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     return read_units(spark, path, HISTORY_SCHEMA, "date_of_execution")
 
 
+def rewrite_runs(rows: DataFrame, path: str, affected: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``change`` of the runs in ``rows`` that hold an ``affected`` row, in place of these runs; others are not touched.
+
+    Every run date is stored anew as a whole, so the dates are few.
+    """
+    dates = rows.where(affected).select("date_of_execution").distinct().collect()
+    if dates:
+        day = F.col("date_of_execution")
+        hit = day.isin([d[0] for d in dates if d[0]]) | (day.isNull() if (None,) in dates else F.lit(False))
+        replace_runs(change(rows.where(hit)), path, rows.sparkSession.createDataFrame(dates, "date_of_execution date"))
+
+
 def stage_row_counts(
     spark: SparkSession,
     source: str | list[str],
@@ -298,7 +310,8 @@ def run_from_urls(
     """Fetch feeds by URL, archive each raw body per source, parse, transform and append.
 
     ``urls`` holds ``url_col``, ``source_id`` and optionally ``fetch_id``.  Each URL is fetched once
-    per run into ``work_dir``; the archive and the load both read that copy.
+    per run into ``work_dir``; the archive and the load both read that copy.  Sources that share a
+    URL each get their copy in the archive, and its records are loaded once.
     """
     from prepflow.sinks.archive import archive_lines
     from prepflow.sources.urls import fetch_to_table, parse_fetched
@@ -306,7 +319,7 @@ def run_from_urls(
     run_date = resolve_run_date(spark, run_date)
     fetched = fetch_to_table(urls, work_dir, url_col=url_col, timeout=timeout)
     origin = ["source_id"] + (["fetch_id"] if "fetch_id" in urls.columns else [])
-    by_url = urls.select(F.col(url_col).alias("feed_url"), *origin).dropDuplicates(["feed_url"])
+    by_url = urls.select(F.col(url_col).alias("feed_url"), *origin).distinct()
     with_origin = fetched.join(by_url, "feed_url")
     if "fetch_id" not in origin:
         with_origin = with_origin.withColumn("fetch_id", F.lit(None).cast("bigint"))

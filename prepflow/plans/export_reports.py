@@ -103,22 +103,36 @@ def duration_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(DURATION_SQL)
 
 
-def _pieces(text: Column) -> Column:
-    """The distinct runs of one, two and three characters of a text."""
+def _pieces(text: Column, lengths: list[int]) -> Column:
+    """The distinct runs of some lengths, in characters, of a text."""
 
     def runs(chars: Column) -> Column:
         at = lambda i, n: F.array_join(F.slice(chars, i + 1, n), "")
-        return F.array_distinct(F.flatten(F.transform(chars, lambda _, i: F.array(at(i, 1), at(i, 2), at(i, 3)))))
+        return F.array_distinct(F.flatten(F.transform(chars, lambda _, i: F.array(*[at(i, n) for n in lengths]))))
 
     return F.transform(F.array(F.split(text, "")), runs)[0]  # the lambda keeps Spark from splitting once per character
 
 
+def texts_holding(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` (text, ...) with each ``wanted`` text (wanted, not empty) that they contain as a plain substring.
+
+    A text can only contain what its own characters begin: the first three of a
+    wanted text, or all of a shorter one.  Texts and wanted ones are joined on these, and the
+    pairs found are then tested in full.  Only hashes of texts take part in the first join.
+    """
+    starts = wanted.select("wanted").distinct().withColumn("piece", F.array_join(F.slice(F.split("wanted", ""), 1, 3), ""))
+    lengths = sorted(r[0] for r in starts.select(F.length("piece")).distinct().collect())
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    if not lengths:
+        return keyed.withColumn("wanted", F.lit("")).where("false").drop("text_key")
+    pieces = keyed.select("text_key", "text").distinct().select("text_key", F.explode(_pieces(F.col("text"), lengths)).alias("piece"))
+    candidates = pieces.join(starts, "piece").select("text_key", "wanted").distinct()
+    return keyed.join(candidates, "text_key").where(F.contains("text", "wanted")).drop("text_key")
+
+
 def search_term_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored search term: matching export rows and distinct recipe urls.
 
-    A term can only match texts that hold its first three characters (or all of
-    a shorter one), so terms and texts are joined on these, and the pairs found
-    are then tested in full.  Only hashes of texts take part in the first join.
     An empty term matches every text and is answered from the totals.
     """
     terms = search_terms(spark, data_dir).select("term_id", "term")
@@ -127,18 +141,10 @@ def search_term_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("ingredients").isNotNull())
         .groupBy(lower_characters(F.col("ingredients")).alias("text"), "url")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("text_key", F.xxhash64("text"))
     )
     wanted = terms.where("term <> ''").select("term_id", lower_characters(F.col("term")).alias("wanted"))
-    wanted = wanted.withColumn("piece", F.array_join(F.slice(F.split("wanted", ""), 1, 3), ""))
-    pieces = texts.select("text_key", "text").distinct().select("text_key", F.explode(_pieces(F.col("text"))).alias("piece"))
-    candidates = pieces.join(wanted, "piece").select("text_key", "term_id", "wanted").distinct()
-    counts = (
-        texts.join(candidates, "text_key")
-        .where(F.contains("text", "wanted"))
-        .groupBy("term_id")
-        .agg(F.sum("n").alias("records"), F.countDistinct("url").alias("recipes"))
-    )
+    counts = texts_holding(texts, wanted).groupBy("wanted").agg(F.sum("n").alias("records"), F.countDistinct("url").alias("recipes"))
+    counts = wanted.join(counts, "wanted").drop("wanted")
     total = texts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.countDistinct("url").alias("recipes")).first()
     found = lambda name: F.when(F.col("term") == "", F.lit(total[name])).otherwise(F.coalesce(name, F.lit(0))).alias(name)
     return terms.join(counts, "term_id", "left").select("term_id", "term", found("records"), found("recipes"))

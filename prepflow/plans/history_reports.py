@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prepflow.functions.durations import difficulty, duration_minutes, total_minutes
 from prepflow.operators.latest import latest_per_key
-from prepflow.plans.etl import read_runs, replace_runs
+from prepflow.plans.etl import read_runs, replace_runs, rewrite_runs
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, recipe_history
 from prepflow.session import read_table, work_path
 from prepflow.sinks.parquet import read_partitioned
@@ -65,7 +65,8 @@ def repair_dropped_days(spark: SparkSession, path: str, inputs: DataFrame, cutof
 
     ``inputs`` holds the duration texts that the runs read: run_date, url, cookTime, prepTime.
     A row changes only if all texts of its date and url give one and the same pair of
-    minutes.  A second repair changes nothing.
+    minutes.  Only runs with such a row are stored again, so a second repair
+    writes nothing.
     """
     before = F.lit(cutoff).cast("date")
     minutes = inputs.where((F.col("run_date") < before) & F.col("url").isNotNull()).select(
@@ -80,10 +81,11 @@ def repair_dropped_days(spark: SparkSession, path: str, inputs: DataFrame, cutof
         .drop("most")
     )
     rows = read_runs(spark, path).where(F.col("date_of_execution") < before).join(agreed, ["date_of_execution", "url"], "left")
-    repaired = {c: F.coalesce(F.col("read")[c], F.col(c)) for c in ("cookTime", "prepTime")}
-    label = difficulty(total_minutes(F.col("read.cookTime"), F.col("read.prepTime")))
-    repaired["difficulty"] = F.when(F.col("read").isNull(), F.col("difficulty")).otherwise(label)
-    replace_runs(rows.withColumns(repaired), path)
+    repaired = {c: F.col("read")[c] for c in ("cookTime", "prepTime")}
+    repaired["difficulty"] = difficulty(total_minutes(F.col("read.cookTime"), F.col("read.prepTime")))
+    differs = F.col("read").isNotNull() & ~F.struct(*repaired).eqNullSafe(F.struct(*repaired.values()))
+    corrected = {c: F.when(F.col("read").isNull(), F.col(c)).otherwise(value) for c, value in repaired.items()}
+    rewrite_runs(rows, path, differs, lambda runs: runs.withColumns(corrected))
 
 
 def history_duration_repair(spark: SparkSession, data_dir: str) -> DataFrame:

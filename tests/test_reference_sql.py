@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from prepflow.plans import current, etl, export_reports, feed_reports, history_reports, versions
+from prepflow.plans import associations, body_reports, current, etl, export_reports, feed_reports, history_reports, outages, run_trace, takedown, versions
 from tests.reference import compare
 
 CASES = {
@@ -61,6 +61,15 @@ CASES = {
     "archive_replay_etl": (etl.archive_replay_etl, etl.ARCHIVE_REPLAY_ETL_REFERENCE_SQL),
     "json_scan_quarantine": (etl.json_scan_quarantine, etl.JSON_SCAN_QUARANTINE_REFERENCE_SQL),
     "backfill_runs_by_fetch_date": (etl.backfill_runs_by_fetch_date, etl.BACKFILL_RUNS_BY_FETCH_DATE_REFERENCE_SQL),
+    "withdrawn_feed_takedown": (takedown.withdrawn_feed_takedown, takedown.WITHDRAWN_FEED_TAKEDOWN_REFERENCE_SQL),
+    "feed_shrink_alert": (body_reports.feed_shrink_alert, body_reports.FEED_SHRINK_ALERT_REFERENCE_SQL),
+    "similar_recipes_across_feeds": (
+        body_reports.similar_recipes_across_feeds,
+        body_reports.SIMILAR_RECIPES_ACROSS_FEEDS_REFERENCE_SQL,
+    ),
+    "ingredient_associations": (associations.ingredient_associations, associations.INGREDIENT_ASSOCIATIONS_REFERENCE_SQL),
+    "feed_outage_periods": (outages.feed_outage_periods, outages.FEED_OUTAGE_PERIODS_REFERENCE_SQL),
+    "recipe_version_at_run": (run_trace.recipe_version_at_run, run_trace.RECIPE_VERSION_AT_RUN_REFERENCE_SQL),
     "current_recipes_scd2": (versions.current_recipes_scd2, versions.CURRENT_RECIPES_SCD2_REFERENCE_SQL),
     "current_recipes_upsert": (current.current_recipes_upsert, current.CURRENT_RECIPES_UPSERT_REFERENCE_SQL),
 }
