@@ -106,6 +106,32 @@ def test_repeated_short_lines_go_whatever_surrounds_them(spark, lines, words):
     assert found == {i: f"{around(i)}\n{around(500 + i)}" if i % 2 else text for i, text in rows}
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    picks = random.Random(8)
+    passages = ["\n".join(prose(900 + 10 * k + i, picks.choice([3, 11, 60])) for i in range(picks.choice([6, 9]))) for k in range(8)]
+    passages = [p for p in passages if len(p.split()) >= 50]
+    rows, want, seen = [], {}, set()
+    for k in range(60):
+        parts = [prose(2000 + 9 * k, 7), picks.choice(passages), prose(2001 + 9 * k, 5), prose(9000 + k, 12), picks.choice(passages), prose(2002 + 9 * k, 8)]
+        rows.append((k, "\n".join(parts)))
+        kept = []
+        for part in parts:
+            if part not in passages or part not in seen:
+                kept.append(part)
+            seen.add(part)
+        want[k] = "\n".join(kept)
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == want
+
+
+def test_words_are_told_apart_by_any_white_space_or_script(spark):
+    tabs = "\n".join(prose(k, 12).replace(" ", "\t") for k in range(6))
+    signs = "\n".join("".join(chr(0x4E00 + 20 * k + i) for i in range(20)) for k in range(4))
+    rows = [(1, f"one\n{tabs}\ntwo"), (2, f"three\n{tabs}\nfour"), (3, f"five\n{signs}\nsix"), (4, f"seven\n{signs}\neight")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "three\nfour", 3: rows[2][1], 4: "seven\neight"}
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     items = [(k, prose(300 + k, 12 + 7 * k)) for k in range(8)] + [(20, "too short"), (21, None), (None, prose(3, 20))]
     edited = items[5][1].split()
