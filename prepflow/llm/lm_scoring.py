@@ -17,17 +17,17 @@ from prepflow.session import read_table
 
 #: Contexts of a byte: the 1, 2, 3 and 5 bytes before it, the word so far, and that with the word before.
 ORDERS = 6
-#: Rows of a context's table (a power of 2), each with the 15 places that a half byte's bits can be at; counters per context.
+#: Rows of a context's table (a power of 2), each with a counter for the 16 values of a half byte; counters per context.
 ROWS = 2**18
 SLOTS = ROWS * 16
 #: Rows a table is sent in.
 SLICES = 32
 #: Words of the documents that share one numbering (a longer document has its own).
-GROUP_WORDS = 4_500_000
+GROUP_WORDS = 3_000_000
 #: Words of a group's list that one row holds.
 LIST_WORDS = 30_000
 #: Bytes whose contexts are found at once, bytes whose bits are worked on at once, and bytes that are read again where a long text is cut.
-BLOCK, STEP, LEAD = 500_000, 16_384, 64
+BLOCK, STEP, LEAD = 250_000, 16_384, 64
 #: Share of the training documents that the mixing weights are learned from.
 ASIDE = 0.05
 #: Ends every text and stands before it; no UTF-8 text has this byte.
@@ -35,7 +35,8 @@ _END = b"\xff"
 _PRIME = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.array([chr(b).isalpha() if b < 128 else b < 255 for b in range(256)])
-_FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1)
+#: What each of the last contexts adds to the gate's number if it was met before.
+_GATING = np.array([1, 2, 4, 8])
 #: Steps of a stored leaning.
 _SCALE = 10
 
@@ -45,8 +46,18 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 def _leanings(counts: np.ndarray) -> np.ndarray:
-    """Log odds of a 1 after each context, in steps of 1 / _SCALE, from the counts of 0 and 1 on the last axis."""
-    return np.rint(np.clip(np.log((counts[..., 1] + 0.05) / (counts[..., 0] + 0.05)) * _SCALE, -127, 127)).astype(np.int8)
+    """Log odds of a 1 at each of the 15 places that the bits of a half byte can be at, in steps of 1 / _SCALE.
+
+    ``counts`` has the 16 values of the half byte on its last axis.  The place of a bit is 1, with the
+    bits before it appended; place 0 is not used.
+    """
+    lean = np.zeros(counts.shape, np.int8)
+    for first in (8, 4, 2, 1):
+        pairs = counts.reshape(*counts.shape[:-1], first, 2)
+        odds = np.log((pairs[..., 1] + 0.05) / (pairs[..., 0] + 0.05))
+        lean[..., first : 2 * first] = np.rint(np.clip(odds * _SCALE, -127, 127))
+        counts = pairs.sum(axis=-1)
+    return lean
 
 
 class _Numbers(dict):
@@ -91,7 +102,7 @@ def _contexts(parts: list[bytes], leads: list[int], owners: list[int]) -> tuple[
     first = np.maximum.accumulate(np.where(after, 0, places))
     powers = np.multiply.accumulate(np.full(len(data), _PRIME))
     back = np.multiply.accumulate(np.full(len(data), np.uint64(pow(int(_PRIME), -1, 2**64))))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_FOLDED[data] * powers, dtype=np.uint64)[:-1]])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers, dtype=np.uint64)[:-1]])
     word = (sums - sums[first]) * back[first]
     ended = np.maximum.accumulate(np.where(after & ~letter | (data == 255), places, 0))
     found += [word, word * _SPREAD + word[np.concatenate([[0], ended[:-1]])]]
@@ -99,38 +110,40 @@ def _contexts(parts: list[bytes], leads: list[int], owners: list[int]) -> tuple[
     return np.repeat(owners, sizes)[use], data[use], mixed ^ mixed >> np.uint64(32)
 
 
-def _bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: its place, its values, and its slots in the tables."""
-    for j in range(8):
-        if j % 4 == 0:
-            half = data >> 4 if j == 0 else data & 15
-            known = np.uint64(0) if j == 0 else (data >> 4).astype(np.uint64) + np.uint64(1)
-            rows = ((contexts + known * np.uint64(0xD6E8FEB86659FD93)) * _SPREAD >> np.uint64(46)).astype(np.int64) * 16
-        yield j, half >> (3 - j % 4) & 1, rows + ((half | 16) >> (4 - j % 4))
+def _halves(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The values of each byte's two half bytes, and their rows in the tables."""
+    for half, known in ((data >> 4, np.uint64(0)), (data & 15, (data >> 4).astype(np.uint64) + np.uint64(1))):
+        yield half, ((contexts + known * np.uint64(0xD6E8FEB86659FD93)) * _SPREAD >> np.uint64(46)).astype(np.int64)
 
 
 class ContextMixer:
     """Logistic mixing of the predictions that the bit counts of each context give, for every bit of a text.
 
-    The weights are those of a gate: the bit's place and how many contexts
-    foretell it.  They are learned online, one small batch of bytes after
+    The weights are those of a gate: the bit's place and which of the longer contexts were
+    met before.  They are learned online, one small batch of bytes after
     the other.  An adaptive map then corrects the mixed probability by what
     followed such predictions.
     """
 
-    def __init__(self, counts: np.ndarray) -> None:
-        """``counts`` of 0 and 1 by context and slot, or the leanings that they give."""
-        self.lean = counts if counts.dtype == np.int8 else _leanings(counts)
-        self.weights = np.full((ORDERS, 8 * (ORDERS + 1)), 0.3 / _SCALE, np.float32)
-        self.map = np.tile(_squash(np.linspace(-8, 8, 33, dtype=np.float32)), (8 * (ORDERS + 1), 1))
+    def __init__(self, lean: np.ndarray) -> None:
+        """``lean``: for each context its table of leanings (see ``_leanings``)."""
+        self.lean = lean.reshape(ORDERS, ROWS, 16)
+        self.weights = np.full((ORDERS, 8 * 2 ** len(_GATING)), 0.3 / _SCALE, np.float32)
+        self.map = np.tile(_squash(np.linspace(-8, 8, 33, dtype=np.float32)), (8 * 2 ** len(_GATING), 1))
         self.seen = np.full(self.map.shape, 30.0, np.float32)
 
-    def _mixed(self, j: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        lean = np.stack([self.lean[k].take(slots[k]) for k in range(ORDERS)])
-        gate = j * (ORDERS + 1) + np.count_nonzero(lean, axis=0)
-        lean = lean.astype(np.float32)
-        mixed = np.clip(np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1)), -12, 12)
-        return lean, gate, mixed, gate * 33 + np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(np.int64)
+    def _bits(self, data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each of a byte's 8 bits: its values, what the contexts say, the gate, the mixed prediction, and its cell in the map."""
+        places = np.arange(len(data)) * 16
+        for upper, (half, rows) in enumerate(_halves(data, contexts)):
+            # A half byte's places lie side by side, so the large tables are read once for its four bits.
+            near = np.stack([self.lean[k].take(rows[k], axis=0) for k in range(ORDERS)]).reshape(ORDERS, -1)
+            for j in range(4):
+                lean = near.take(places + ((half | 16) >> (4 - j)), axis=1)
+                gate = (4 * upper + j) * 2 ** len(_GATING) + _GATING @ (lean[-len(_GATING) :] != 0)
+                lean = lean.astype(np.float32)
+                mixed = np.clip(np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1)), -12, 12)
+                yield half >> (3 - j) & 1, lean, gate, mixed, gate * 33 + np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(np.int64)
 
     def learn(self, texts: Iterable[bytes], batch: int = 2048, rate: float = 0.002) -> int:
         """Go through the texts once, adapting the weights and the map after each batch; returns the bytes read."""
@@ -138,8 +151,7 @@ class ContextMixer:
         for _, data, contexts in _blocks(texts):
             total += len(data)
             for at in range(0, len(data), batch):
-                for j, bit, slots in _bits(data[at : at + batch], contexts[:, at : at + batch]):
-                    lean, gate, mixed, cell = self._mixed(j, slots)
+                for bit, lean, gate, mixed, cell in self._bits(data[at : at + batch], contexts[:, at : at + batch]):
                     error = bit - _squash(mixed)
                     size = np.sqrt(np.bincount(gate, minlength=gates) + 1)
                     for k in range(ORDERS):
@@ -156,8 +168,7 @@ class ContextMixer:
             for at in range(0, len(data), STEP):
                 part = slice(at, at + STEP)
                 total = np.zeros(len(data[part]), np.float32)
-                for j, bit, slots in _bits(data[part], contexts[:, part]):
-                    _, _, mixed, cell = self._mixed(j, slots)
+                for bit, _, _, mixed, cell in self._bits(data[part], contexts[:, part]):
                     p = np.clip((_squash(mixed) + self.map.take(cell)) / 2, 1e-6, 1 - 1e-6)
                     total += np.log10(np.where(bit == 1, p, 1 - p))
                 first = owner[part][0]
@@ -167,7 +178,8 @@ class ContextMixer:
 
 
 def _encoded(batches: Iterator[pd.DataFrame]) -> Iterator[bytes]:
-    return ((text or "").encode() for batch in batches for text in batch["text"])
+    """The texts as UTF-8, with A-Z in lower case."""
+    return ((text or "").encode().lower() for batch in batches for text in batch["text"])
 
 
 def _numbered(batches: Iterator[pd.DataFrame], mixer: ContextMixer) -> Iterator[pd.DataFrame]:
@@ -191,9 +203,9 @@ def _numbered(batches: Iterator[pd.DataFrame], mixer: ContextMixer) -> Iterator[
             yield frame([(None, None, None, None, None, None, first, part, learned[first : first + len(part)])])
 
     for batch in batches:
-        texts = [(text or "").encode() for text in batch["text"]]
+        texts = list(_encoded([batch]))
         for doc_id, text, held, score in zip(batch["doc_id"].astype("Int64"), texts, batch["held_out"], mixer.score(texts)):
-            words = [*text.lower().split(), b""]
+            words = [*text.split(), b""]
             if rows and size + len(words) > GROUP_WORDS:
                 yield from group()
                 groups += 1
@@ -208,14 +220,13 @@ def _numbered(batches: Iterator[pd.DataFrame], mixer: ContextMixer) -> Iterator[
         yield from group()
 
 
-def _count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each bit followed each hashed context, in slices of the tables."""
-    tables = np.zeros((ORDERS, SLOTS * 2), np.int32)
+def _count_halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each half byte followed each hashed context, in slices of the tables."""
+    tables = np.zeros((ORDERS, SLOTS), np.int32)
     for _, data, contexts in _blocks(_encoded(batches)):
-        for at in range(0, len(data), STEP):
-            for _, bit, slots in _bits(data[at : at + STEP], contexts[:, at : at + STEP]):
-                for k in range(ORDERS):
-                    np.add.at(tables[k], slots[k] * 2 + bit, np.int32(1))
+        for half, rows in _halves(data, contexts):
+            for k in range(ORDERS):
+                np.add.at(tables[k], rows[k] * 16 + half, np.int32(1))
     if tables.any():
         for i, part in enumerate(tables.reshape(ORDERS * SLICES, -1)):
             yield pd.DataFrame({"slice": [i], "counts": [zlib.compress(part.tobytes(), 1)]})
@@ -227,7 +238,7 @@ def _add_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, counts in zip(batch["slice"], batch["counts"]):
             total[i] = total.get(i, 0) + np.frombuffer(zlib.decompress(counts), np.int32).astype(np.int64)
     for i, counts in total.items():
-        lean = _leanings(counts.reshape(-1, 2))
+        lean = _leanings(counts.reshape(-1, 16))
         yield pd.DataFrame({"slice": [i], "counts": [zlib.compress(np.minimum(counts, 2**31 - 1).astype(np.int32).tobytes(), 1)], "lean": [lean.tobytes()]})
 
 
@@ -235,7 +246,7 @@ def _mixer_of(tables: DataFrame) -> ContextMixer:
     lean = np.zeros((ORDERS * SLICES, SLOTS // SLICES), np.int8)
     for i, part in tables.select("slice", "lean").toPandas().itertuples(index=False):
         lean[i] = np.frombuffer(part, np.int8)
-    return ContextMixer(lean.reshape(ORDERS, SLOTS))
+    return ContextMixer(lean)
 
 
 def fit_mixer(docs: DataFrame) -> ContextMixer:
@@ -248,7 +259,7 @@ def fit_mixer(docs: DataFrame) -> ContextMixer:
     # Every task sends whole tables, so there are no more tasks than keep the cluster busy.
     tasks = 2 * context.defaultParallelism
     aside = hashed_share(F.coalesce("text", F.lit("")), ASIDE)
-    counted = lambda rows: rows.select("text").coalesce(tasks).mapInPandas(_count_bits, "slice int, counts binary")
+    counted = lambda rows: rows.select("text").coalesce(tasks).mapInPandas(_count_halves, "slice int, counts binary")
     added = lambda slices: slices.repartition("slice").mapInPandas(_add_slices, "slice int, counts binary, lean binary")
     main = stored(added(counted(docs.where(~aside))), "context-counts")
     start = context.broadcast(_mixer_of(main))
@@ -271,10 +282,10 @@ def score_texts(docs: DataFrame, held_fold: int = 1) -> DataFrame:
     """log10 probability of every text of ``docs`` (doc_id, text), learned from the documents outside ``held_fold``.
 
     doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.  score is that of a
-    ``ContextMixer``, which foretells every bit of the text's UTF-8 bytes and of one end per text from the bytes and words before.
+    ``ContextMixer``, which foretells every bit of the text's UTF-8 bytes (A-Z lower-cased) and of one end per text from the bytes and words before.
 
     base_score is that of smoothed word counts, for comparison.  Its tokens are the words between
-    ASCII white space, A-Z lower-cased, and the end.  A null text is empty: its end is all there is to foretell.
+    ASCII white space and the end.  A null text is empty: its end is all there is to foretell.
     """
     held = F.coalesce(fold_of(F.col("doc_id")) == held_fold, F.lit(False))
     mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(docs.where(~held)))

@@ -70,12 +70,27 @@ def test_scores_match_brute_force_counts(spark):
 
 
 def test_mixer_gives_probabilities():
-    mixer = lm_scoring.ContextMixer(np.random.default_rng(1).integers(0, 3, (lm_scoring.ORDERS, lm_scoring.SLOTS, 2)).astype(np.float32))
+    mixer = lm_scoring.ContextMixer(np.random.default_rng(1).integers(-30, 30, (lm_scoring.ORDERS, lm_scoring.SLOTS)).astype(np.int8))
     mixer.learn([b"some", b"words", b"", b"to", b"learn"])
     assert np.sum(10 ** mixer.score([bytes([a]) for a in range(256) if a != 32])) + 10 ** mixer.score([b""])[0] < 1
     assert mixer.score([b"ab", b"c"])[0] == pytest.approx(mixer.score([b"ab"])[0])
 
 
+def test_leanings_follow_the_bits_of_half_bytes():
+    counts = np.zeros((1, 16))
+    counts[0, [0b0101, 0b0111]] = 3, 1
+    lean = lm_scoring._leanings(counts)[0]
+    assert lean[1] < 0 < lean[0b10] and lean[0b11] == 0  # first a 0, then a 1; nothing is known after a 1
+    assert lean[0b101] == round(10 * math.log(1.05 / 3.05)) and lean[0b1010] > 0 and lean[0b1011] > 0
+
+
+def test_capitals_make_no_difference(spark):
+    held = [k for k in range(60) if fold(k) == 1][:2]
+    rows = [(k, prose(k, 30)) for k in range(200, 230)] + [(held[0], "Some WORDS"), (held[1], "some words")]
+    found = {r.doc_id: r.score for r in lm_scoring.score_texts(documents(spark, rows)).collect()}
+    assert found[held[0]] == pytest.approx(found[held[1]])
+
+
 def test_scores_follow_contexts_across_words(spark):
     # Both orders have the same words, so only contexts that reach over blanks tell them apart.
     words = prose(1, 12).split()
