@@ -13,7 +13,7 @@ An object that repeats a key is JSON only under
 ``spark.sql.variant.allowDuplicateKeys``.  Field values are then decoded with
 ``from_json`` and the declared schema: a string is decoded, a JSON null or a
 missing key gives NULL, and any other value keeps its JSON text without
-white space (``12`` becomes ``'12'``).
+white space (``12`` becomes ``'12'``, ``12.50`` stays ``'12.50'``).
 """
 
 from __future__ import annotations
@@ -40,6 +40,11 @@ RECIPE_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name
 # Characters JSON allows as white space around values.
 JSON_WHITESPACE = " \t\n\r"
 
+# Text that may hold a number which ``from_json`` would write anew: a fraction, an exponent or a negative zero.
+_REWRITTEN = r"[:,\[][ \t\n\r]*+(?:-?\d++[.eE]|-0)"
+# The next number of a JSON text, after everything before it: strings are passed over as a whole.
+_NEXT_NUMBER = r'\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)(-?\d[\d.eE+-]*+)'
+
 BLANK = "blank"
 RECORD = "record"
 NOT_JSON = "not_json"
@@ -73,6 +78,34 @@ def line_class(clean: Column | str) -> Column:
     )
 
 
+def _with_exact_numbers(text: Column, schema: T.StructType) -> Column:
+    """Struct of the declared fields, whose text fields keep every number as it is written.
+
+    Numbers are read as strings between two marks, which hold a hash of the line
+    and so occur nowhere else in it; the marks are then taken away.
+    """
+    mark = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#"))
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+    is_text = [isinstance(f.dataType, T.StringType) for f in schema.fields]
+
+    def numbered(source: Column, wanted: bool) -> Column:
+        """The text fields or the others, named by position, since names may differ in case alone."""
+        picked = [(i, f) for i, f in enumerate(schema.fields) if is_text[i] == wanted]
+        names = T.StructType([T.StructField(f"_{i}", f.dataType) for i, f in picked])
+        return F.from_json(source, T.StructType([f for _, f in picked])).cast(names)
+
+    def unmarked(value: Column) -> Column:
+        inside = F.replace(F.replace(value, F.concat(F.lit('"'), mark), F.lit("")), F.concat(mark, F.lit('"')), F.lit(""))
+        return F.replace(inside, mark, F.lit(""))
+
+    parts = [numbered(source, wanted).alias(name) for name, source, wanted in (("text", quoted, True), ("other", text, False)) if wanted in is_text]
+    fields = lambda r: F.struct(*[unmarked(r["text"][f"_{i}"]).alias(f"_{i}") if t else r["other"][f"_{i}"].alias(f"_{i}") for i, t in enumerate(is_text)])
+    return F.transform(F.array(F.struct(*parts)), fields)[0].cast(schema)
+
+
 def decode_record(clean: Column | str, schema: T.StructType = RECIPE_SCHEMA) -> Column:
     """Struct of the declared fields of a JSON object line (see module docstring)."""
-    return F.from_json(_as_col(clean), schema)
+    text = _as_col(clean)
+    if not any(isinstance(f.dataType, T.StringType) for f in schema.fields):
+        return F.from_json(text, schema)
+    return F.when(text.rlike(_REWRITTEN), _with_exact_numbers(text, schema)).otherwise(F.from_json(text, schema))

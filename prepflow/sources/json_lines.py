@@ -175,7 +175,7 @@ def read_json_lines_inferred(spark: SparkSession, path: str | list[str]) -> Data
     classified = lines.withColumn("_class", line_class("_clean")).where(F.col("_class") != "blank")
     schema = infer_record_schema(spark, classified.where(F.col("_class") == RECORD))
     decoded = classified.select(
-        F.when(F.col("_class") == RECORD, F.from_json("_clean", schema)).alias("_rec"),
+        F.when(F.col("_class") == RECORD, decode_record("_clean", schema)).alias("_rec"),
         F.when(F.col("_class") != RECORD, F.col("value")).alias("_corrupt_record"),
     )
     # Star expansion keeps fields that differ only in case apart.

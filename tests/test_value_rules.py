@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prepflow.functions.durations import duration_minutes, duration_minutes_sql
-from prepflow.functions.json_lines import clean_line, line_class
+from prepflow.functions.json_lines import clean_line, decode_record, line_class
 from prepflow.functions.text import contains_keyword
 from prepflow.plans.export_reports import search_term_match_counts
 
@@ -39,6 +40,28 @@ def test_a_record_is_one_object(spark, line, kind):
     assert rows.select(line_class(clean_line("value"))).first()[0] == kind
 
 
+@pytest.mark.parametrize(
+    ("value", "text"),
+    [
+        ("12.50", "12.50"),
+        ("1e3", "1e3"),
+        ("-0", "-0"),
+        ("12", "12"),
+        ("1234567890123456789012345.10", "1234567890123456789012345.10"),
+        ('{"a": [1.0, -2.50E+1, "3.0"], "b": {"c": 0.10}}', '{"a":[1.0,-2.50E+1,"3.0"],"b":{"c":0.10}}'),
+        ('"say \\"x: 1.0\\", 2.0"', 'say "x: 1.0", 2.0'),
+        ("null", None),
+        ("true", "true"),
+    ],
+)
+def test_numbers_keep_their_text(spark, value, text):
+    line = f'{{"Name": 7.0, "name" : {value}, "n": 1.50, "tags": ["a"], "more": "{"é" * 50_000}{chr(92)}u00e9"}}'
+    rows = spark.createDataFrame([(line,)], "value string")
+    found = rows.select(decode_record("value", T._parse_datatype_string("name string, n double, tags array<string>, absent string")).alias("r")).first().r
+    assert (found.name, found.n, found.tags, found.absent) == (text, 1.5, ["a"], None)
+    assert rows.select(decode_record("value").alias("r")).first().r.name == text
+
+
 def test_keywords_are_lowered_by_character(spark):
     rows = spark.createDataFrame([("ΣΑΣΑ", "ΣΑΣ", True), ("DİLL", "dill", True), ("50% off", "0%", True), ("a", "b", False), (None, "a", None)], "t string, k string, want boolean")
     assert all(r.want == r.found for r in rows.select("want", contains_keyword("t", F.col("k")).alias("found")).collect())
