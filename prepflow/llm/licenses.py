@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.llm.common import bound, words_of
 from prepflow.llm.passages import find_contained
 from prepflow.session import read_table
 
@@ -59,46 +58,17 @@ def license_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(k, *x) for k, x in enumerate(rows)], "known_id int, license string, text string, exact boolean")
 
 
-def _spaced(text: Column) -> Column:
-    """The words of a text, with one blank before and after each."""
-    return F.concat(F.lit(" "), F.array_join(words_of(text), " "), F.lit(" "))
-
-
-def _find_exact(docs: DataFrame, notices: DataFrame) -> DataFrame:
-    """Notices whose words all stand in a document, one after the other: doc_id, license, containment, first_word."""
-    notices = notices.select("license", _spaced(F.col("text")).alias("phrase")).where(F.length("phrase") > 2)
-    # Notices that open alike are looked for only where their first two words stand.
-    groups = notices.groupBy(F.concat(F.substring_index("phrase", " ", 3), F.lit(" ")).alias("opening")).agg(F.collect_list(F.struct("license", "phrase")).alias("notices"))
-    groups = groups.agg(F.collect_list(F.struct("opening", "notices")).alias("groups"))
-
-    def found(text: Column) -> Column:
-        likely = F.flatten(F.transform(F.filter("groups", lambda g: F.contains(text, g["opening"])), lambda g: g["notices"]))
-        # Blanks before the notice, less the one that opens the text, count the words before it.
-        before = lambda n: F.call_function("substring_index", text, n["phrase"], F.lit(1))
-        place = lambda n: F.length(before(n)) - F.length(F.replace(before(n), F.lit(" "), F.lit("")))
-        return F.transform(F.filter(likely, lambda n: F.contains(text, n["phrase"])), lambda n: F.struct(n["license"].alias("license"), place(n).alias("first_word")))
-
-    return (
-        docs.select("doc_id", "text").crossJoin(F.broadcast(groups))
-        .select("doc_id", F.explode_outer(bound(_spaced(F.col("text")), found)).alias("f"))
-        .where("f IS NOT NULL")
-        .select("doc_id", "f.license", F.lit(1.0).alias("containment"), "f.first_word")
-    )
-
-
 def scan_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """Licences whose notice stands in a document: doc_id, license, containment, first_word.
 
     ``notices`` has known_id (unique), license, text and exact; ``docs`` doc_id and text.
-    All words of an exact notice, and of one with fewer than five, must stand together in order; of
-    others at least 0.8 of the five-word shingles.  Documents
+    All five-word shingles of an exact notice must stand together, of others at least 0.8;
+    notices of fewer than five words must stand there whole.  Documents
     without a notice, null and empty texts give no row; a repeated notice gives one.
     """
-    exact = F.col("exact") | (F.size(words_of(F.col("text"))) < 5)
-    alike = find_contained(docs, notices.where(~exact)).join(F.broadcast(notices.select("known_id", "license")), "known_id")
+    known = notices.select("known_id", "text", F.when(F.col("exact"), 1.0).alias("share"))
     return (
-        alike.select("doc_id", "license", "containment", "first_word")
-        .unionByName(_find_exact(docs, notices.where(exact)))
+        find_contained(docs, known).join(notices.select("known_id", "license"), "known_id")
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     )

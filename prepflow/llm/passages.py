@@ -38,6 +38,37 @@ def _text_shingles(words: Column, size: int) -> Column:
     )
 
 
+def _find_short(rows: DataFrame, known: DataFrame, size: int) -> DataFrame | None:
+    """Which known texts of fewer than ``size`` words the ``rows`` (row_key, doc_id, text) contain; None if there are none.
+
+    The one shingle of such a text is as long as the text and is its own MinHash in
+    every band, so each run of that many words is a window to look up.  The words found are
+    then compared as text.
+    """
+    short = known.select("known_id", words_of(F.col("text")).alias("phrase")).where(F.size("phrase").between(1, size - 1))
+    lengths = sorted(r[0] for r in short.select(F.size("phrase")).distinct().collect())  # fewer than ``size``
+    if not lengths:
+        return None
+    whole = F.coalesce(*[F.when(F.size("phrase") == k, F.get(word_shingles(F.col("phrase"), k), F.lit(0))) for k in lengths])
+    short = short.withColumn("shingle", whole).checkpoint()
+    runs = lambda words: F.concat(
+        *[F.transform(word_shingles(words, k), lambda h, at: F.struct(at.alias("at"), h.alias("shingle"))) for k in lengths]
+    )
+    places = rows.select("row_key", F.explode_outer(bound(words_of(F.col("text")), runs)).alias("p")).select("row_key", "p.at", "p.shingle")
+    hits = (
+        places.join(broadcast_if_small(short.select("known_id", "shingle", F.size("phrase").alias("length")), 32), "shingle")
+        .groupBy("row_key", "known_id", "length").agg(F.min("at").alias("at"))
+        .groupBy("row_key").agg(F.collect_list(F.struct("known_id", "length", "at")).alias("hits"))
+        .checkpoint()
+    )
+    said = lambda words: F.transform("hits", lambda h: F.struct(h["known_id"].alias("known_id"), h["at"].alias("first_word"), F.slice(words, h["at"] + 1, h["length"]).alias("phrase")))
+    read = rows.join(hits, "row_key").select("doc_id", F.explode(bound(words_of(F.col("text")), said)).alias("s"))
+    return (
+        read.select("doc_id", "s.*").join(short.select("known_id", "phrase"), ["known_id", "phrase"])
+        .groupBy("doc_id", "known_id").agg(F.lit(1.0).alias("containment"), F.min("first_word").alias("first_word"))
+    )
+
+
 def find_contained(docs: DataFrame, known: DataFrame, size: int = 5, share: float = 0.8, miss: float = 1e-4) -> DataFrame:
     """Which of the ``known`` texts (known_id, text) the ``docs`` (doc_id, text) contain.
 
@@ -53,12 +84,19 @@ def find_contained(docs: DataFrame, known: DataFrame, size: int = 5, share: floa
     collide, so signatures are computed for those alone.  Candidates are then
     compared shingle by shingle, as text.
 
-    Words are runs of letters and digits, without regard to case.  Texts of fewer than
-    ``size`` words, null texts and empty tables match nothing.
+    A text of fewer than ``size`` words must stand there whole.  ``known`` may have a
+    column share with a higher one for some texts.
+
+    Words are runs of letters and digits, without regard to case.  Texts without words,
+    null texts and empty tables match nothing.
     """
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    short = _find_short(rows, known, size)
+    own_share = F.coalesce("share", F.lit(0.0)) if "share" in known.columns else F.lit(0.0)
     bands = F.explode(F.sequence(F.lit(1), F.lit(bands_for(share, miss)))).alias("band")
     known = known.select(
         "known_id",
+        F.greatest(F.lit(share), own_share).alias("least"),
         bound(words_of(F.col("text")), lambda words: _text_shingles(words, size)).alias("wanted"),
         bound(words_of(F.col("text")), lambda words: word_shingles(words, size)).alias("hashes"),
     )
@@ -72,7 +110,6 @@ def find_contained(docs: DataFrame, known: DataFrame, size: int = 5, share: floa
         .agg(F.min_by("shingle", _order(F.col("shingle"), F.col("band"))).alias("shingle"))
         .checkpoint()
     )
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     places = (
         # The outer form, since Spark would compute all shingles once more to skip documents without any.
         rows.select("row_key", bound(words_of(F.col("text")), lambda words: word_shingles(words, size)).alias("hashes"))
@@ -109,10 +146,13 @@ def find_contained(docs: DataFrame, known: DataFrame, size: int = 5, share: floa
         .select("doc_id", "first_word", "words", F.explode_outer(F.array_distinct(F.transform("same", lambda f: f["known_id"]))).alias("known_id"))
     )
     common = F.size(F.array_intersect("wanted", _text_shingles(F.col("words"), size)))
-    return (
-        candidates.join(broadcast_if_small(known.select("known_id", "wanted").checkpoint(), 4096), "known_id")
-        .select("doc_id", "known_id", "first_word", (common / F.size("wanted")).alias("containment"))
-        .where(F.col("containment") >= share)
+    texts = known.select("known_id", "wanted", "least").checkpoint()
+    text_bytes = texts.agg(F.sum(F.octet_length(F.array_join("wanted", " ")))).first()[0] or 0
+    found = (
+        candidates.join(F.broadcast(texts) if text_bytes <= 32 * 2**20 else texts, "known_id")
+        .select("doc_id", "known_id", "first_word", "least", (common / F.size("wanted")).alias("containment"))
+        .where(F.col("containment") >= F.col("least"))
         .groupBy("doc_id", "known_id")
         .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     )
+    return found if short is None else found.unionByName(short)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from prepflow.llm import decontamination, licenses, line_dedup, simhash
+from prepflow.llm import decontamination, licenses, line_dedup, passages, simhash
 from prepflow.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, fingerprint string, removals int"
@@ -133,7 +133,7 @@ def test_words_are_told_apart_by_any_white_space_or_script(spark):
 
 
 def test_benchmark_items_are_found_in_long_documents(spark):
-    items = [(k, prose(300 + k, 12 + 7 * k)) for k in range(8)] + [(20, "too short"), (21, None), (None, prose(3, 20))]
+    items = [(k, prose(300 + k, 12 + 7 * k)) for k in range(8)] + [(20, "not there"), (21, None), (22, " ,"), (None, prose(3, 20))]
     edited = items[5][1].split()
     edited[3] = "changed"
     rows = [(k, f"{prose(k, 700)} {text.upper()}, {prose(k + 50, 90)}") for k, text in items[:8]]
@@ -169,3 +169,42 @@ def test_licence_versions_and_short_notices(spark):
     found = licenses.scan_licenses(documents(spark, rows), licenses.license_notices(spark)).collect()
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
     assert next(r.first_word for r in found if r.doc_id == 0) == 9
+
+
+def test_contained_texts_equal_brute_force(spark):
+    picks = random.Random(5)
+    known = [(k, prose(700 + k, n), share) for k, (n, share) in enumerate((n, s) for n in (1, 2, 3, 4, 5, 6, 9, 30) for s in (None, 1.0))]
+    rows = []
+    for d in range(120):
+        parts = [prose(9000 + d, picks.randint(0, 40))]
+        for _ in range(picks.randint(0, 3)):
+            words = picks.choice(known)[1].split()
+            if picks.random() < 0.4:
+                words[picks.randrange(len(words))] = "other"
+            parts += [" ".join(words).title(), prose(picks.randint(0, 10**6), 7)]
+        rows.append((d, ", ".join(parts)))
+    want = set()
+    for d, text in rows:
+        said = text.lower().replace(",", "").split()
+        for k, phrase, share in known:
+            words = phrase.split()
+            n = min(5, len(words))
+            runs = lambda w: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+            if len(runs(words) & runs(said)) >= (share or 0.8) * len(runs(words)):
+                want.add((d, k))
+    found = passages.find_contained(documents(spark, rows), spark.createDataFrame(known, "known_id int, text string, share double"))
+    assert {(r.doc_id, r.known_id) for r in found.collect()} == want and len({k for _, k in want}) == len(known)
+
+
+def test_short_items_are_found_but_remove_no_document(spark):
+    docs = documents(spark, [(1, "So, what is it? What is it!"), (2, "whatisit"), (3, None), (1, "what is it")])
+    items = spark.createDataFrame([(1, "What is it?"), (2, "it"), (3, "is what")], "item_id int, text string")
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in decontamination.benchmark_leaks(docs, items).collect()) == [(1, 1, 0), (1, 2, 2)]
+    assert decontamination.without_leaks(docs, items).count() == 4
+
+
+def test_a_notice_of_one_word_is_found(spark):
+    notices = spark.createDataFrame([(0, "WTFPL", "WTFPL", True), (1, "MIT", "MIT", False)], "known_id int, license string, text string, exact boolean")
+    found = licenses.scan_licenses(documents(spark, [(1, "WTFPL"), (2, "(mit)"), (3, "permit")]), notices)
+    assert {(r.doc_id, r.license, r.containment) for r in found.collect()} == {(1, "WTFPL", 1.0), (2, "MIT", 1.0)}
+    assert licenses.scan_licenses(documents(spark, []), notices).count() == 0
