@@ -130,13 +130,13 @@ def similar_recipes_across_feeds(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # Reference SQL (DuckDB) stating the results of the reports above.
-_BODY_LINES = f"""
+BODY_LINES_SQL = f"""
 body_lines AS (
   SELECT source_id, body_id, requested_at, line_no, {_R.clean('value')} AS c FROM (
     SELECT source_id, body_id, requested_at, unnest(string_split(body, chr(10))) AS value, generate_subscripts(string_split(body, chr(10)), 1) AS line_no
     FROM feed_bodies WHERE status = 200)
 )"""
-FEED_SHRINK_ALERT_REFERENCE_SQL = f"""WITH {_BODY_LINES},
+FEED_SHRINK_ALERT_REFERENCE_SQL = f"""WITH {BODY_LINES_SQL},
 counts AS (SELECT body_id, count(*) FILTER (WHERE {_R.line_class('c')} = 'record') AS records FROM body_lines GROUP BY 1),
 aged AS (
   SELECT source_id, body_id, requested_at, coalesce(records, 0) AS records, row_number() OVER (PARTITION BY source_id ORDER BY requested_at DESC, body_id DESC) AS age
@@ -145,7 +145,7 @@ aged AS (
 usual AS (SELECT source_id, median(records) AS usual_records FROM aged WHERE age BETWEEN 2 AND 11 GROUP BY 1 HAVING count(*) = 10)
 SELECT source_id, body_id, requested_at, records, usual_records FROM aged JOIN usual USING (source_id)
 WHERE age = 1 AND usual_records > 0 AND records <= usual_records / 2"""
-SIMILAR_RECIPES_ACROSS_FEEDS_REFERENCE_SQL = f"""WITH {_BODY_LINES},
+SIMILAR_RECIPES_ACROSS_FEEDS_REFERENCE_SQL = f"""WITH {BODY_LINES_SQL},
 decoded AS (
   SELECT *, CASE WHEN {_R.line_class('c')} = 'record' THEN {_R.field('c', 'url')} END AS url,
          CASE WHEN {_R.line_class('c')} = 'record' THEN {_R.field('c', 'ingredients')} END AS ingredients FROM body_lines

@@ -24,7 +24,7 @@ from prepflow.operators.transforms import filter_keyword, transform_recipes
 from prepflow.plans import reference_sql as _R
 from prepflow.plans.tables import HISTORY_SCHEMA, OUTPUT_COLUMNS, feed_lines, with_minutes
 from prepflow.session import resolve_run_date, work_path
-from prepflow.sinks.catalog import append_table, ensure_external_table
+from prepflow.sinks.catalog import add_table_columns, append_table, ensure_external_table
 from prepflow.sinks.parquet import append_parquet, read_partitioned
 from prepflow.sinks.versions import read_units, replace_units
 from prepflow.sources.urls import read_json_urls, read_sources
@@ -296,6 +296,12 @@ def load_table(
     return name
 
 
+def load_with_new_fields(df: DataFrame, database: str, table: str) -> None:
+    """Append to an existing catalog table, first adding the columns that it lacks; its earlier rows are NULL there."""
+    add_table_columns(df.sparkSession, database, table, df.schema)
+    append_table(df, database, table)
+
+
 def run_from_urls(
     spark: SparkSession,
     urls: DataFrame,

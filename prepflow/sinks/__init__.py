@@ -1,12 +1,13 @@
 """Sinks: partitioned Parquet folders, catalog tables and the raw line archive."""
 
 from prepflow.sinks.archive import archive_fetches, archive_lines, read_archive
-from prepflow.sinks.catalog import append_table, ensure_external_table
+from prepflow.sinks.catalog import add_table_columns, append_table, ensure_external_table
 from prepflow.sinks.compaction import compact_files, read_compacted
 from prepflow.sinks.parquet import append_parquet, overwrite_partitions, read_partitioned
 from prepflow.sinks.versions import read_units, replace_units
 
 __all__ = [
+    "add_table_columns",
     "append_parquet",
     "append_table",
     "archive_fetches",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -81,11 +82,28 @@ def _has_files(spark: SparkSession, location: str) -> bool:
         return False
 
 
+def add_table_columns(spark: SparkSession, database: str, table: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that the table lacks; rows it already has read as NULL there.
+
+    No stored file is touched, and adding the same columns again changes nothing.
+    A column that the table has with another type is rejected, and then none is added.
+    """
+    name = table_ident(database, table)
+    present = {f.name.lower(): f.dataType for f in spark.table(name).schema.fields}
+    clashing = [f.name for f in schema.fields if type_ddl(present.get(f.name.lower(), f.dataType)) != type_ddl(f.dataType)]
+    if clashing:
+        raise ValueError(f"columns of another type in {database}.{table}: {clashing}")
+    missing = [f for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema_ddl(T.StructType(missing))})")
+
+
 def append_table(df: DataFrame, database: str, table: str) -> None:
     """Append ``df`` through the catalog, matching columns by name.
 
     New partitions are registered; a column the table lacks is rejected
-    before anything is written.
+    before anything is written.  Columns that ``df`` lacks are NULL in its rows,
+    except for partition columns, which it must have.
     """
     spark = df.sparkSession
     name = table_ident(database, table)
@@ -95,6 +113,10 @@ def append_table(df: DataFrame, database: str, table: str) -> None:
     if extra:
         raise ValueError(f"columns not in {database}.{table}: {extra}")
     parts = [c.name for c in columns if c.isPartition]
+    left_out = [c for c in parts if c not in df.columns]
+    if left_out:
+        raise ValueError(f"partition columns of {database}.{table} missing: {left_out}")
+    df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in spark.table(name).schema if f.name not in df.columns])
     writer = df.write.format("parquet").mode("append")
     if parts:
         writer = writer.partitionBy(*parts)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from prepflow.plans import associations, body_reports, current, etl, export_reports, feed_reports, history_reports, outages, run_trace, takedown, versions
+from prepflow.plans import associations, body_reports, current, etl, export_reports, feed_reports, history_reports, outages, run_trace, snapshots, takedown, versions
 from tests.reference import compare
 
 CASES = {
@@ -63,6 +63,7 @@ CASES = {
     "backfill_runs_by_fetch_date": (etl.backfill_runs_by_fetch_date, etl.BACKFILL_RUNS_BY_FETCH_DATE_REFERENCE_SQL),
     "withdrawn_feed_takedown": (takedown.withdrawn_feed_takedown, takedown.WITHDRAWN_FEED_TAKEDOWN_REFERENCE_SQL),
     "feed_shrink_alert": (body_reports.feed_shrink_alert, body_reports.FEED_SHRINK_ALERT_REFERENCE_SQL),
+    "feed_snapshot_sync": (snapshots.feed_snapshot_sync, snapshots.FEED_SNAPSHOT_SYNC_REFERENCE_SQL),
     "similar_recipes_across_feeds": (
         body_reports.similar_recipes_across_feeds,
         body_reports.SIMILAR_RECIPES_ACROSS_FEEDS_REFERENCE_SQL,

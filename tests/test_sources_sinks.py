@@ -133,6 +133,25 @@ def test_catalog_table_create_append_and_reject(spark, scratch):
     assert os.path.isdir(location)
 
 
+def test_catalog_table_takes_new_columns(spark, scratch):
+    old = _history_rows(spark)
+    name = etl.load_table(old, "prepflow_test_db", "grown", os.path.join(scratch, "grown"), database_location=os.path.join(scratch, "db"))
+    extra = F.expr("CASE name WHEN '' THEN array() END").cast("array<string>")
+    new = old.select(extra.alias("tags"), F.expr("named_struct('a key', CAST(NULL AS bigint))").alias("nutrition"), "*")
+    for _ in range(2):
+        etl.load_with_new_fields(new, "prepflow_test_db", "grown")
+    append_table(old.drop("image"), "prepflow_test_db", "grown")
+    rows = lambda df: sorted(map(repr, df.select(*sorted(new.columns)).collect()))
+    without = old.withColumns({"tags": F.lit(None).cast("array<string>"), "nutrition": F.lit(None).cast(new.schema["nutrition"].dataType)})
+    assert rows(spark.table(name)) == rows(without.union(without.withColumn("image", F.lit(None))).unionByName(new).unionByName(new))
+    with pytest.raises(ValueError):
+        etl.load_with_new_fields(old.select("*", F.lit(1).alias("tags"), F.lit(1).alias("more")), "prepflow_test_db", "grown")
+    with pytest.raises(ValueError):
+        append_table(old.drop("difficulty"), "prepflow_test_db", "grown")
+    assert "more" not in spark.table(name).columns
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_run_date_defaults_to_one_session_date(spark):
     df = spark.range(3)
     stamped = with_execution_date(df).select("date_of_execution").distinct().collect()
