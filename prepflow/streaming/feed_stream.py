@@ -41,11 +41,11 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 def new_lines(batch: DataFrame, batch_id: int, keys: str) -> DataFrame:
     """The lines of ``batch``, once each, whose keys no other batch has stored at ``keys``."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(list(LINE_KEY)).withColumn("fetch_date", utc_date(F.col("fetched_at")))
-    dates = [x.fetch_date for x in lines.select("fetch_date").distinct().collect()]
+    dated = batch.withColumn("fetch_date", utc_date(F.col("fetched_at")))
+    dates = [x.fetch_date for x in dated.select("fetch_date").distinct().collect()]
     spark.createDataFrame([], _KEYS).write.mode("ignore").partitionBy("fetch_date", "batch_id").parquet(keys)
     known = spark.read.schema(_KEYS).parquet(keys).where(F.col("fetch_date").isin(dates) & (F.col("batch_id") != batch_id))
-    return lines.join(known.select("fetch_date", *LINE_KEY), ["fetch_date", *LINE_KEY], "left_anti")
+    return dated.dropDuplicates(list(LINE_KEY)).join(known.select(*LINE_KEY), list(LINE_KEY), "left_anti")
 
 
 def _start(
@@ -62,7 +62,9 @@ def _start(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(batch, batch_id, keys).persist()
         made = {path: (of(lines.drop("fetch_date")), columns) for path, (of, columns) in outputs.items()}
-        for path, (rows, columns) in (made | {keys: (lines.select(*LINE_KEY, "fetch_date"), ["fetch_date"])}).items():
+        # The keys of one date come together in one task, or every task would write a file for every date.
+        stored = lines.select(*LINE_KEY, "fetch_date").repartition("fetch_date")
+        for path, (rows, columns) in (made | {keys: (stored, ["fetch_date"])}).items():
             overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*columns, "batch_id"])
         lines.unpersist()
 

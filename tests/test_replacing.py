@@ -96,3 +96,12 @@ def test_versions_open_close_and_return(spark, scratch):
         versions.merge_versions(spark, scratch, updates, days[3])
         rows = versions.read_versions(spark, scratch).collect()
         assert {(r.url, r.cookTime, r.valid_from, r.valid_to) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_stream_stores_keys_in_one_file_per_date(spark, scratch):
+    lines = [(1, n, n, dt.datetime(2024, 1, 1 + n % 3), f"line {n}") for n in range(60)]
+    schema = "source_id bigint, fetch_id bigint, line_no int, fetched_at timestamp, value string"
+    spark.createDataFrame(lines, schema).write.parquet(f"{scratch}/in/0")
+    start_dedup(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert len(spark.read.parquet(f"{scratch}/progress-keys").inputFiles()) == 3
+    assert spark.read.parquet(f"{scratch}/out").count() == 60
