@@ -19,12 +19,12 @@ def _partition_list(partition_by: Sequence[str] | str | None) -> list[str]:
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | str | None = ("difficulty",)) -> None:
     """Append ``df`` below ``path``, one folder level per partition column, in the given order.
 
-    Earlier rows stay, so running the same batch twice stores it twice.  Each
-    task writes its own files; the data is not repartitioned by the partition
-    columns, which have few values and would leave most tasks idle.
+    Earlier rows stay, so running the same batch twice stores it twice.  Rows of
+    one partition come together in as few tasks as their size allows, so the number of
+    files follows the data's size, not the number of input files.
     """
     cols = _partition_list(partition_by)
-    writer = df.write.mode("append")
+    writer = df.hint("rebalance", *cols).write.mode("append")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)

@@ -105,3 +105,10 @@ def test_stream_stores_keys_in_one_file_per_date(spark, scratch):
     start_dedup(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
     assert len(spark.read.parquet(f"{scratch}/progress-keys").inputFiles()) == 3
     assert spark.read.parquet(f"{scratch}/out").count() == 60
+
+
+def test_loads_write_files_by_size_not_by_task(spark, scratch):
+    many = _rows(spark, *[(f"u{k}", k, ("easy", "hard")[k % 2], OLD) for k in range(80)]).repartition(20)
+    etl.load(many, f"{scratch}/files")
+    assert len(spark.read.parquet(f"{scratch}/files").inputFiles()) == 2
+    assert etl.read_output(spark, f"{scratch}/files").count() == 80
