@@ -117,7 +117,8 @@ def append_table(df: DataFrame, database: str, table: str) -> None:
     if left_out:
         raise ValueError(f"partition columns of {database}.{table} missing: {left_out}")
     df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in spark.table(name).schema if f.name not in df.columns])
-    writer = df.write.format("parquet").mode("append")
+    # As in ``append_parquet``, the number of files follows the data's size.
+    writer = df.hint("rebalance", *parts).write.format("parquet").mode("append")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.saveAsTable(name)

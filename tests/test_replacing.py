@@ -111,4 +111,6 @@ def test_loads_write_files_by_size_not_by_task(spark, scratch):
     many = _rows(spark, *[(f"u{k}", k, ("easy", "hard")[k % 2], OLD) for k in range(80)]).repartition(20)
     etl.load(many, f"{scratch}/files")
     assert len(spark.read.parquet(f"{scratch}/files").inputFiles()) == 2
-    assert etl.read_output(spark, f"{scratch}/files").count() == 80
+    etl.load_table(many, "manydb", "t", f"{scratch}/table", database_location=f"{scratch}/db")
+    assert len(spark.read.parquet(f"{scratch}/table").inputFiles()) == 2
+    assert spark.table("manydb.t").count() == etl.read_output(spark, f"{scratch}/files").count() == 80
