@@ -57,7 +57,7 @@ def extract(
     """
     records = read_sources(spark, path, schema, **fetching)
     if output is not None:
-        records.write.mode("errorifexists").parquet(output)
+        records.hint("rebalance").write.mode("errorifexists").parquet(output)
         records = spark.read.schema(schema).parquet(output)
     return register_view(records, view_name)
 
