@@ -157,6 +157,15 @@ def read_json_urls(
     return parse_fetched(fetch_to_table(urls, work_dir, url_col=url_col, timeout=timeout), schema)
 
 
+def split_paths(paths: Sequence[str], fetched_schemes: Sequence[str] = FETCHED_SCHEMES) -> tuple[list[str], list[str]]:
+    """The paths to fetch as URLs and those that Spark reads, each looked at by itself, as a run may list many."""
+    urls, files = [], []
+    for path in paths:
+        scheme, found, _ = path.partition("://")
+        (urls if found and scheme.lower() in fetched_schemes else files).append(path)
+    return urls, files
+
+
 def read_sources(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -170,9 +179,7 @@ def read_sources(
     URLs are fetched once, even if listed twice, and the lines of their bodies
     are stored as received in ``raw_path`` (default: a new folder of the shared one).
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    urls = [p for p in paths if "://" in p and p.partition("://")[0].lower() in fetched_schemes]
-    files = [p for p in paths if p not in urls]
+    urls, files = split_paths([path] if isinstance(path, str) else path, fetched_schemes)
     if not urls:
         return read_json_lines(spark, files, schema)
     listed = spark.createDataFrame([(u,) for u in urls], "url string")

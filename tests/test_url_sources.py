@@ -10,6 +10,7 @@ import pytest
 
 from prepflow import cli
 from prepflow.plans import etl
+from prepflow.sources import urls as url_sources
 from prepflow.sources.urls import _fetch_partition
 
 URL = "http://feeds.example/recipes.json"
@@ -65,6 +66,33 @@ def test_one_run_takes_urls_and_files(spark, tmp_path):
     assert spark.table("recipes").count() == 2
 
 
+def test_many_urls_are_told_from_files_without_comparing_them_with_each_other(monkeypatch):
+    compared = 0
+
+    class Path(str):
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            nonlocal compared
+            compared += 1
+            return str.__eq__(self, other)
+
+    class Session:
+        def createDataFrame(self, rows, schema):
+            return [url for url, in rows]
+
+    class Records(list):
+        select = lambda self, *names: self
+        union = lambda self, other: (list(self), other)
+
+    monkeypatch.setattr(url_sources, "read_json_urls", lambda spark, urls, *args, **options: Records(urls))
+    monkeypatch.setattr(url_sources, "read_json_lines", lambda spark, files, schema: files)
+    urls = [Path(f"HTTP://feeds.example/{i}") for i in range(300)]
+    found = url_sources.read_sources(Session(), [*urls, Path("/partner"), Path("s3://partner/x")], raw_path="raw")
+    assert compared <= 302
+    assert found == (urls, ["/partner", "s3://partner/x"])
+
+
 def test_a_missing_url_fails_the_run(spark, tmp_path):
     args = ["Pipeline", "--extract-path", (tmp_path / "gone.json").as_uri(), "--fetched-schemes", "file", "--load-path", str(tmp_path / "t")]
     assert cli.main(args, spark=spark) == 1
