@@ -101,23 +101,21 @@ def _split_fields(inner: str) -> list[tuple[str, str]]:
 def infer_record_schema(spark: SparkSession, records: DataFrame, clean_col: str = "_clean") -> T.StructType:
     """Schema of the JSON objects in ``records`` (one aggregate pass over the data).
 
-    Per top-level key the value types are collected with a distributed
-    aggregate, and nested keys are merged in one more pass; a key whose values are all objects becomes a struct, all
+    Per top-level key the value types are collected and merged with a distributed
+    aggregate; a key whose values are all objects becomes a struct, all
     arrays an array, all integers ``bigint``, all numbers ``double``, all
     booleans ``boolean``, and any mixture or null-only key a string.  Keys are
     sorted by name.
     """
     typed = records.select(F.try_parse_json(F.col(clean_col)).alias("v")).selectExpr(
-        "inline(transform(map_entries(cast(v AS map<string, variant>)), e -> struct(e.key AS k, schema_of_variant(e.value) AS t)))"
+        "inline(transform(map_entries(cast(v AS map<string, variant>)), e -> struct(e.key AS k, e.value AS v, schema_of_variant(e.value) AS t)))"
     )
-    per_key = typed.groupBy("k").agg(F.collect_set("t").alias("types")).collect()
-    kinds_by_key = {row["k"]: {_kind(t) for t in row["types"]} - {"null"} for row in per_key}
-    nested_keys = [k for k, kinds in kinds_by_key.items() if len(kinds) == 1 and kinds <= {"object", "array"}]
-    nested = _merge_nested(records, nested_keys, clean_col)
+    per_key = typed.groupBy("k").agg(F.collect_set("t").alias("types"), F.schema_of_variant_agg("v").alias("merged")).collect()
     fields = []
-    for key, kinds in kinds_by_key.items():
-        if key in nested:
-            dtype = nested[key]
+    for key, types, merged in per_key:
+        kinds = {_kind(t) for t in types} - {"null"}
+        if kinds in ({"object"}, {"array"}):
+            dtype = _variant_type_to_spark(merged)
         elif kinds == {"integer"}:
             dtype = T.LongType()
         elif kinds in ({"number"}, {"integer", "number"}):
@@ -148,23 +146,6 @@ def _kind(variant_type: str) -> str:
     return "string"
 
 
-def _merge_nested(records: DataFrame, keys: list[str], clean_col: str) -> dict[str, T.DataType]:
-    """Merged types of nested keys, from ``schema_of_variant_agg``, all in one pass."""
-    if not keys:
-        return {}
-    parsed = F.try_parse_json(F.col(clean_col))
-    aggs = [
-        F.schema_of_variant_agg(F.try_variant_get(parsed, "$['" + k.replace("'", "\\'") + "']", "variant")).alias(f"k{i}")
-        for i, k in enumerate(keys)
-    ]
-    row = records.agg(*aggs).first()
-    out = {}
-    for i, k in enumerate(keys):
-        text = row[f"k{i}"] if row is not None else None
-        out[k] = _variant_type_to_spark(text) if text else T.StringType()
-    return out
-
-
 def read_json_lines_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Records of JSON Lines files with the schema inferred from the data.
 

@@ -14,7 +14,7 @@ from prepflow.plans import etl
 from prepflow.plans.tables import HISTORY_SCHEMA
 from prepflow.sinks.catalog import append_table, ensure_external_table
 from prepflow.sinks.parquet import append_parquet, read_partitioned
-from prepflow.sources.json_lines import read_json_lines, read_json_lines_inferred
+from prepflow.sources.json_lines import infer_record_schema, read_json_lines, read_json_lines_inferred
 
 # Made-up feed lines for the test; several are deliberately malformed
 # (truncated, wrapped in an array) or carry a byte-order mark and a carriage return.
@@ -50,6 +50,20 @@ def test_declared_schema_scan(spark, jsonl):
     assert by_name[None].cookTime is None
 
 
+def test_a_schema_is_inferred_in_one_pass(spark):
+    made_up = ['{"it\'s":{"a":1},"tags":["x"],"n":1}', '{"it\'s":{"b":"y","a":null},"tags":null,"n":2.5}', '{"it\'s":null,"tags":[],"n":null}']
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(text):
+        read.add(1)
+        return text
+
+    lines = spark.createDataFrame([(x,) for x in made_up], "value string")
+    records = lines.select(F.udf(passed, "string").asNondeterministic()("value").alias("_clean"))
+    assert infer_record_schema(spark, records).simpleString() == "struct<it's:struct<a:bigint,b:string>,n:double,tags:array<string>>"
+    assert read.value == len(made_up)
+
+
 def test_inferred_scan_keeps_malformed_lines(spark, jsonl):
     df = read_json_lines_inferred(spark, jsonl)
     assert df.columns[-1] == "_corrupt_record"
