@@ -35,8 +35,8 @@ _END = b"\xff"
 _PRIME = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.array([chr(b).isalpha() if b < 128 else b < 255 for b in range(256)])
-#: What each of the last contexts adds to the gate's number if it was met before.
-_GATING = np.array([1, 2, 4, 8])
+#: The last contexts, each of which sets a bit of the gate's number if it was met before.
+GATING = 4
 #: Steps of a stored leaning.
 _SCALE = 10
 
@@ -128,8 +128,8 @@ class ContextMixer:
     def __init__(self, lean: np.ndarray) -> None:
         """``lean``: for each context its table of leanings (see ``_leanings``)."""
         self.lean = lean.reshape(ORDERS, ROWS, 16)
-        self.weights = np.full((ORDERS, 8 * 2 ** len(_GATING)), 0.3 / _SCALE, np.float32)
-        self.map = np.tile(_squash(np.linspace(-8, 8, 33, dtype=np.float32)), (8 * 2 ** len(_GATING), 1))
+        self.weights = np.full((ORDERS, 8 * 2**GATING), 0.3 / _SCALE, np.float32)
+        self.map = np.tile(_squash(np.linspace(-8, 8, 33, dtype=np.float32)), (8 * 2**GATING, 1))
         self.seen = np.full(self.map.shape, 30.0, np.float32)
 
     def _bits(self, data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -137,12 +137,16 @@ class ContextMixer:
         places = np.arange(len(data)) * 16
         for upper, (half, rows) in enumerate(_halves(data, contexts)):
             # A half byte's places lie side by side, so the large tables are read once for its four bits.
-            near = np.stack([self.lean[k].take(rows[k], axis=0) for k in range(ORDERS)]).reshape(ORDERS, -1)
+            near = np.stack([self.lean[k].take(rows[k], axis=0, mode="clip") for k in range(ORDERS)]).reshape(ORDERS, -1)
             for j in range(4):
-                lean = near.take(places + ((half | 16) >> (4 - j)), axis=1)
-                gate = (4 * upper + j) * 2 ** len(_GATING) + _GATING @ (lean[-len(_GATING) :] != 0)
+                # Every index is within its table, and "clip" takes without a check of each.
+                lean = near.take(places + ((half | 16) >> (4 - j)), axis=1, mode="clip")
+                met = (lean[-GATING:] != 0).view(np.uint8)
+                for k in range(1, GATING):
+                    met[0] |= met[k] << k
+                gate = met[0] + np.int64((4 * upper + j) * 2**GATING)
                 lean = lean.astype(np.float32)
-                mixed = np.clip(np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1)), -12, 12)
+                mixed = np.clip(np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1, mode="clip")), -12, 12)
                 yield half >> (3 - j) & 1, lean, gate, mixed, gate * 33 + np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(np.int64)
 
     def learn(self, texts: Iterable[bytes], batch: int = 2048, rate: float = 0.002) -> int:
@@ -169,7 +173,7 @@ class ContextMixer:
                 part = slice(at, at + STEP)
                 total = np.zeros(len(data[part]), np.float32)
                 for bit, _, _, mixed, cell in self._bits(data[part], contexts[:, part]):
-                    p = np.clip((_squash(mixed) + self.map.take(cell)) / 2, 1e-6, 1 - 1e-6)
+                    p = np.clip((_squash(mixed) + self.map.take(cell, mode="clip")) / 2, 1e-6, 1 - 1e-6)
                     total += np.log10(np.where(bit == 1, p, 1 - p))
                 first = owner[part][0]
                 sums = np.bincount(owner[part] - first, total)
