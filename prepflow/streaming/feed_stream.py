@@ -2,10 +2,11 @@
 
 The archive arrives as Parquet files of lines, some of them delivered again
 later.  Each micro-batch drops the lines that earlier batches have handled: it
-looks their keys up in a table on disk, reading only the fetch dates that
+looks their keys up in a table on disk, reading only about the fetch dates that
 the batch holds, since all copies of a line share their fetch time.  So a repeat is
 recognised after any length of time, a line is never too late, and no memory
-grows with the stream.
+grows with the stream.  Keys are stored in order of their dates, not in a folder for
+each, so that their files are as many as their size asks for, however many dates there are.
 
 Progress is kept in a checkpoint folder.  Outputs and keys are partitioned by
 batch id: a batch that runs again after a failure ignores its own earlier
@@ -15,7 +16,9 @@ keys and replaces its own earlier output, so every line counts exactly once.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ from prepflow.plans.tables import OUTPUT_COLUMNS, with_minutes
 from prepflow.sinks.parquet import overwrite_partitions
 
 _KEYS = "fetch_id bigint, line_no int, fetch_date date, batch_id bigint"
+#: Spans of fetch dates that a batch's keys are looked up in.
+_SPANS = 16
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,13 +43,21 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
+def date_spans(dates: Sequence[_dt.date], most: int = _SPANS) -> list[tuple[_dt.date, _dt.date]]:
+    """First and last dates of at most ``most`` spans that hold all ``dates``, parted where these lie furthest apart."""
+    days = sorted(dates)
+    widest = sorted(range(1, len(days)), key=lambda i: days[i] - days[i - 1], reverse=True)[: most - 1]
+    return [(days[a], days[b - 1]) for a, b in pairwise(sorted({0, *widest, len(days)}))]
+
+
 def new_lines(batch: DataFrame, batch_id: int, keys: str) -> DataFrame:
     """The lines of ``batch``, once each, whose keys no other batch has stored at ``keys``."""
     spark = batch.sparkSession
     dated = batch.withColumn("fetch_date", utc_date(F.col("fetched_at")))
-    dates = [x.fetch_date for x in dated.select("fetch_date").distinct().collect()]
-    spark.createDataFrame([], _KEYS).write.mode("ignore").partitionBy("fetch_date", "batch_id").parquet(keys)
-    known = spark.read.schema(_KEYS).parquet(keys).where(F.col("fetch_date").isin(dates) & (F.col("batch_id") != batch_id))
+    dates = [x.fetch_date for x in dated.select("fetch_date").where("fetch_date IS NOT NULL").distinct().collect()]
+    held = reduce(lambda a, b: a | b, [F.col("fetch_date").between(*span) for span in date_spans(dates)], F.lit(False))
+    spark.createDataFrame([], _KEYS).write.mode("ignore").partitionBy("batch_id").parquet(keys)
+    known = spark.read.schema(_KEYS).parquet(keys).where(held & (F.col("batch_id") != batch_id))
     return dated.dropDuplicates(list(LINE_KEY)).join(known.select(*LINE_KEY), list(LINE_KEY), "left_anti")
 
 
@@ -62,9 +75,9 @@ def _start(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(batch, batch_id, keys).persist()
         made = {path: (of(lines.drop("fetch_date")), columns) for path, (of, columns) in outputs.items()}
-        # The keys of one date come together in one task, or every task would write a file for every date.
-        stored = lines.select(*LINE_KEY, "fetch_date").repartition("fetch_date")
-        for path, (rows, columns) in (made | {keys: (stored, ["fetch_date"])}).items():
+        # Each file holds the keys of a few dates, so that later batches pass over the others by their statistics.
+        stored = lines.select(*LINE_KEY, "fetch_date").repartitionByRange("fetch_date", *LINE_KEY)
+        for path, (rows, columns) in (made | {keys: (stored, [])}).items():
             overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*columns, "batch_id"])
         lines.unpersist()
 

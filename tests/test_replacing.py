@@ -9,6 +9,7 @@ from prepflow.plans.tables import HISTORY_SCHEMA
 from prepflow.sinks.archive import ARCHIVE_SCHEMA, archive_lines, read_archive
 from prepflow.sinks.catalog import append_table, ensure_external_table
 from prepflow.streaming import start_dedup
+from prepflow.streaming.feed_stream import date_spans
 
 OLD, NEW = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -103,10 +104,28 @@ def test_stream_stores_keys_in_one_file_per_date(spark, scratch):
     schema = "source_id bigint, fetch_id bigint, line_no int, fetched_at timestamp, value string"
     spark.createDataFrame(lines, schema).write.parquet(f"{scratch}/in/0")
     start_dedup(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
-    assert len(spark.read.parquet(f"{scratch}/progress-keys").inputFiles()) == 3
+    # The few keys of all three dates fit into one file.
+    assert len(spark.read.parquet(f"{scratch}/progress-keys").inputFiles()) == 1
     assert spark.read.parquet(f"{scratch}/out").count() == 60
 
 
+def test_stream_over_many_dates_stores_few_files(spark, scratch):
+    schema = "source_id bigint, fetch_id bigint, line_no int, fetched_at timestamp, value string"
+    lines = [(1, n, 1, dt.datetime(2000, 1, 1) + dt.timedelta(days=9 * n), f"line {n}") for n in range(400)]
+    for i, batch in enumerate([lines[:300], [*lines[::40], *lines[250:]]]):
+        spark.createDataFrame(batch, schema).write.parquet(f"{scratch}/in/{i}")
+        start_dedup(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+        assert len(spark.read.parquet(f"{scratch}/progress-keys").inputFiles()) == i + 1
+    assert sorted(r.fetch_id for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(400))
+
+
+def test_date_spans_hold_every_date_and_part_at_the_widest_gaps():
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    dates = [day(n) for n in (40, 0, 1, 3, 90, 41)]
+    assert date_spans(dates, 3) == [(day(0), day(3)), (day(40), day(41)), (day(90), day(90))]
+    assert date_spans(dates, 1) == [(day(0), day(90))] and date_spans([]) == []
+
+
 def test_loads_write_files_by_size_not_by_task(spark, scratch):
     many = _rows(spark, *[(f"u{k}", k, ("easy", "hard")[k % 2], OLD) for k in range(80)]).repartition(20)
     etl.load(many, f"{scratch}/files")
