@@ -115,14 +115,14 @@ def fetch_lines(
     """Every line of every body: ``feed_url``, 1-based ``line_no``, ``value`` (plus ``extra_cols``).
 
     Blank and malformed lines are kept; numbering counts them.  URLs are
-    hash-spread over ``num_tasks`` tasks (default: the cluster's parallelism).
+    spread evenly over ``num_tasks`` tasks (default: the cluster's parallelism).
     """
     spark = urls.sparkSession
     n = num_tasks or spark.sparkContext.defaultParallelism
-    # Each distinct URL once; an explicit partition count keeps the fetches
-    # spread even though the URL list is small in bytes.
+    # Each distinct URL once; an explicit partition count keeps the fetches spread even though the URL
+    # list is small in bytes.  Spread by URL, they would count as spread already and be put into one task.
     distinct_urls = urls.select(url_col).where(F.col(url_col).isNotNull()).dropDuplicates()
-    spread = distinct_urls.repartition(n, url_col)
+    spread = distinct_urls.repartition(n)
     lines = spread.mapInPandas(_fetch_partition(url_col, timeout), schema=FETCHED_SCHEMA)
     if extra_cols:
         # One row per URL on the right side; a plain (shuffle) join, as the URL list may be large.

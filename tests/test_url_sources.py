@@ -7,6 +7,7 @@ import urllib.error
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from prepflow import cli
 from prepflow.plans import etl
@@ -31,6 +32,15 @@ def test_body_lines_are_numbered_and_the_timeout_is_passed_on():
     assert asked == [(URL, 5.0)]
 
 
+def test_few_urls_are_spread_over_all_tasks(spark, tmp_path):
+    for n in range(8):
+        (tmp_path / f"{n}.json").write_text("{}\n")
+    urls = spark.createDataFrame([(path.as_uri(),) for path in tmp_path.iterdir()], "url string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = url_sources.fetch_lines(urls, num_tasks=tasks).select("feed_url", F.spark_partition_id().alias("task")).collect()
+    assert len(lines) == len({line.task for line in lines}) == tasks == 8
+
+
 @pytest.mark.parametrize("status", [304, 404])
 def test_other_status_fails_with_url_and_status(status):
     def opener(url, timeout):
