@@ -88,9 +88,10 @@ def _fetch_partition(url_col: str, timeout: float, opener: Callable | None = Non
             finally:
                 resp.close()
 
+        # Short bodies share a batch, as each batch costs about as much as reading one of them.
+        urls, nums, values = [], [], []
         for batch in batches:
             for url in batch[url_col]:
-                urls, nums, values = [], [], []
                 for line_no, text in body_lines(url):
                     urls.append(url)
                     nums.append(line_no)
@@ -98,8 +99,8 @@ def _fetch_partition(url_col: str, timeout: float, opener: Callable | None = Non
                     if len(values) >= batch_lines:
                         yield pandas.DataFrame({"feed_url": urls, "line_no": nums, "value": values})
                         urls, nums, values = [], [], []
-                if values:
-                    yield pandas.DataFrame({"feed_url": urls, "line_no": nums, "value": values})
+        if values:
+            yield pandas.DataFrame({"feed_url": urls, "line_no": nums, "value": values})
 
     batch_lines = _BATCH_LINES
     return fetch

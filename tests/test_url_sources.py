@@ -32,6 +32,11 @@ def test_body_lines_are_numbered_and_the_timeout_is_passed_on():
     assert asked == [(URL, 5.0)]
 
 
+def test_short_bodies_share_a_batch():
+    frames = list(_fetch_partition("url", 5.0, lambda url, timeout: io.BytesIO(b"a\nb"))(iter([pd.DataFrame({"url": ["u", "v"]})])))
+    assert [f.values.tolist() for f in frames] == [[["u", 1, "a"], ["u", 2, "b"], ["v", 1, "a"], ["v", 2, "b"]]]
+
+
 def test_few_urls_are_spread_over_all_tasks(spark, tmp_path):
     for n in range(8):
         (tmp_path / f"{n}.json").write_text("{}\n")
