@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepflow.llm.common import fold_of, hashed_share, stored
@@ -24,9 +25,11 @@ SLOTS = ROWS * 16
 SLICES = 32
 #: Words of the documents that share one numbering (a longer document has its own).
 GROUP_WORDS = 3_000_000
+#: Documents that are scored at once.
+SHARE = 200
 #: Words of a group's list that one row holds.
 LIST_WORDS = 30_000
-#: Bytes whose contexts are found at once, bytes whose bits are worked on at once, and bytes that are read again where a long text is cut.
+#: Bytes of a long text that are read at once, bytes that are worked on at once (few enough for a processor's cache), and bytes that are read again where a long text is cut.
 BLOCK, STEP, LEAD = 250_000, 16_384, 64
 #: Share of the training documents that the mixing weights are learned from.
 ASIDE = 0.05
@@ -68,8 +71,8 @@ class _Numbers(dict):
         return number
 
 
-def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes of the texts, each closed by an end, about BLOCK at a time: the text each is from, its value, its contexts."""
+def _blocks(texts: Iterable[bytes], size: int = 2 * STEP) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes of the texts, each closed by an end, at least ``size`` at a time: the text each is from, its value, its contexts."""
     parts, leads, owners, total = [], [], [], 0
     for i, text in enumerate(texts):
         for at in range(0, len(text) + 1, BLOCK):
@@ -77,43 +80,54 @@ def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             body = text[at : at + BLOCK] + (_END if at + BLOCK > len(text) else b"")
             parts.append(lead + body), leads.append(len(lead)), owners.append(i)
             total += len(body)
-            if total >= BLOCK:
+            if total >= size:
                 yield _contexts(parts, leads, owners)
                 parts, leads, owners, total = [], [], [], 0
     if parts:
         yield _contexts(parts, leads, owners)
 
 
+@lru_cache(maxsize=8)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(count, np.uint64(base)))
+
+
 def _contexts(parts: list[bytes], leads: list[int], owners: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, value and hashed contexts of every byte of the parts that comes after the part's lead."""
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    sizes = np.array([len(p) for p in parts])
+    joined = b"".join(parts)
+    data = np.frombuffer(joined, np.uint8)
+    bodies = np.array([len(p) for p in parts]) - leads
+    use = np.flatnonzero(np.repeat(np.tile([False, True], len(parts)), np.stack([leads, bodies], axis=1).ravel()))
     places = np.arange(len(data))
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    use = places - starts >= np.repeat(leads, sizes)
-    before, found = np.zeros(len(data), np.uint64), []
-    for k in range(1, 6):
-        before[k:] |= data[:-k].astype(np.uint64) << np.uint64(8 * k - 8)
-        if k != 4:
-            found.append(before.copy())
+    # The 8 bytes before each byte as one number, the nearest byte lowest.
+    before = np.ndarray(len(data), ">u8", bytes(8) + joined, strides=(1,)).astype(np.uint64)
+    found = [before & np.uint64(2 ** (8 * k) - 1) for k in (1, 2, 3, 5)]
     # The hash of the letters so far, as a difference of running sums that is shifted to the word's start.
-    letter = _LETTER[data]
+    letter = _LETTER.take(data)
     after = np.concatenate([[False], letter[:-1]])
     first = np.maximum.accumulate(np.where(after, 0, places))
-    powers = np.multiply.accumulate(np.full(len(data), _PRIME))
-    back = np.multiply.accumulate(np.full(len(data), np.uint64(pow(int(_PRIME), -1, 2**64))))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers, dtype=np.uint64)[:-1]])
-    word = (sums - sums[first]) * back[first]
+    count = 1 << len(data).bit_length()
+    powers, back = _powers(int(_PRIME), count), _powers(pow(int(_PRIME), -1, 2**64), count)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers[: len(data)], dtype=np.uint64)[:-1]])
+    word = (sums - sums.take(first)) * back.take(first)
     ended = np.maximum.accumulate(np.where(after & ~letter | (data == 255), places, 0))
-    found += [word, word * _SPREAD + word[np.concatenate([[0], ended[:-1]])]]
-    mixed = np.array([(c[use] + np.uint64(k + 1)) * _SPREAD for k, c in enumerate(found)])
-    return np.repeat(owners, sizes)[use], data[use], mixed ^ mixed >> np.uint64(32)
+    found += [word, word * _SPREAD + word.take(np.concatenate([[0], ended[:-1]]))]
+    mixed = np.empty((ORDERS, len(use)), np.uint64)
+    for k in range(ORDERS):
+        found[k].take(use, mode="clip", out=mixed[k])
+    mixed += np.arange(1, ORDERS + 1, dtype=np.uint64)[:, None]
+    mixed *= _SPREAD
+    mixed ^= mixed >> np.uint64(32)
+    return np.repeat(owners, bodies), data.take(use), mixed
 
 
 def _halves(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The values of each byte's two half bytes, and their rows in the tables."""
     for half, known in ((data >> 4, np.uint64(0)), (data & 15, (data >> 4).astype(np.uint64) + np.uint64(1))):
-        yield half, ((contexts + known * np.uint64(0xD6E8FEB86659FD93)) * _SPREAD >> np.uint64(46)).astype(np.int64)
+        rows = contexts + known * np.uint64(0xD6E8FEB86659FD93)
+        rows *= _SPREAD
+        rows >>= np.uint64(46)
+        yield half, rows.view(np.int64)
 
 
 class ContextMixer:
@@ -133,26 +147,32 @@ class ContextMixer:
         self.seen = np.full(self.map.shape, 30.0, np.float32)
 
     def _bits(self, data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each of a byte's 8 bits: its values, what the contexts say, the gate, the mixed prediction, and its cell in the map."""
+        """For each half of the bytes, their first bits, then their second ones and so on: values, what the contexts say, the gate, the mixed prediction, and its cell in the map."""
         places = np.arange(len(data)) * 16
+        near = np.empty((ORDERS, len(data), 16), np.int8)
+        nth = np.arange(4, dtype=np.uint8)[:, None]
         for upper, (half, rows) in enumerate(_halves(data, contexts)):
             # A half byte's places lie side by side, so the large tables are read once for its four bits.
-            near = np.stack([self.lean[k].take(rows[k], axis=0, mode="clip") for k in range(ORDERS)]).reshape(ORDERS, -1)
-            for j in range(4):
-                # Every index is within its table, and "clip" takes without a check of each.
-                lean = near.take(places + ((half | 16) >> (4 - j)), axis=1, mode="clip")
-                met = (lean[-GATING:] != 0).view(np.uint8)
-                for k in range(1, GATING):
-                    met[0] |= met[k] << k
-                gate = met[0] + np.int64((4 * upper + j) * 2**GATING)
-                lean = lean.astype(np.float32)
-                mixed = np.clip(np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1, mode="clip")), -12, 12)
-                yield half >> (3 - j) & 1, lean, gate, mixed, gate * 33 + np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(np.int64)
+            # Every index is within its table, and "clip" takes without a check of each.
+            for k in range(ORDERS):
+                self.lean[k].take(rows[k], axis=0, mode="clip", out=near[k])
+            lean = near.reshape(ORDERS, -1).take((places + ((half | 16) >> (4 - nth))).ravel(), axis=1, mode="clip")
+            met = (lean[-GATING:] != 0).view(np.uint8)
+            met <<= np.arange(GATING, dtype=np.uint8)[:, None]
+            gate = np.bitwise_or.reduce(met, axis=0).reshape(4, -1) + (4 * upper + nth.astype(np.int64)) * 2**GATING
+            gate = gate.ravel()
+            lean = lean.astype(np.float32)
+            mixed = np.einsum("kn,kn->n", lean, self.weights.take(gate, axis=1, mode="clip"))
+            np.clip(mixed, -12, 12, out=mixed)
+            cell = np.rint((mixed + 8) * 2)
+            cell = np.clip(cell, 0, 32, out=cell).astype(np.int64)
+            cell += gate * 33
+            yield (half >> (3 - nth) & 1).ravel(), lean, gate, mixed, cell
 
     def learn(self, texts: Iterable[bytes], batch: int = 2048, rate: float = 0.002) -> int:
         """Go through the texts once, adapting the weights and the map after each batch; returns the bytes read."""
         total, gates = 0, self.weights.shape[1]
-        for _, data, contexts in _blocks(texts):
+        for _, data, contexts in _blocks(texts, BLOCK):
             total += len(data)
             for at in range(0, len(data), batch):
                 for bit, lean, gate, mixed, cell in self._bits(data[at : at + batch], contexts[:, at : at + batch]):
@@ -173,8 +193,14 @@ class ContextMixer:
                 part = slice(at, at + STEP)
                 total = np.zeros(len(data[part]), np.float32)
                 for bit, _, _, mixed, cell in self._bits(data[part], contexts[:, part]):
-                    p = np.clip((_squash(mixed) + self.map.take(cell, mode="clip")) / 2, 1e-6, 1 - 1e-6)
-                    total += np.log10(np.where(bit == 1, p, 1 - p))
+                    p = _squash(mixed)
+                    p += self.map.take(cell, mode="clip")
+                    p /= 2
+                    np.clip(p, 1e-6, 1 - 1e-6, out=p)
+                    # The probability of the bit that came: p for a 1, else 1 - p.
+                    p -= bit ^ 1
+                    for share in np.log10(np.abs(p, out=p), out=p).reshape(4, -1):
+                        total += share
                 first = owner[part][0]
                 sums = np.bincount(owner[part] - first, total)
                 found[first : first + len(sums)] += sums
@@ -182,8 +208,8 @@ class ContextMixer:
 
 
 def _encoded(batches: Iterator[pd.DataFrame]) -> Iterator[bytes]:
-    """The texts as UTF-8, with A-Z in lower case."""
-    return ((text or "").encode().lower() for batch in batches for text in batch["text"])
+    """The texts, read as UTF-8 bytes, with A-Z in lower case."""
+    return ((text or b"").lower() for batch in batches for text in batch["text"])
 
 
 def _numbered(batches: Iterator[pd.DataFrame], mixer: ContextMixer) -> Iterator[pd.DataFrame]:
@@ -206,7 +232,8 @@ def _numbered(batches: Iterator[pd.DataFrame], mixer: ContextMixer) -> Iterator[
             part = [w.decode() for w in islice(words, LIST_WORDS)]
             yield frame([(None, None, None, None, None, None, first, part, learned[first : first + len(part)])])
 
-    for batch in batches:
+    # A batch can hold many long texts, so copies are made of a few at a time.
+    for batch in (batch.iloc[at : at + SHARE] for batch in batches for at in range(0, len(batch), SHARE)):
         texts = list(_encoded([batch]))
         for doc_id, text, held, score in zip(batch["doc_id"].astype("Int64"), texts, batch["held_out"], mixer.score(texts)):
             words = [*text.split(), b""]
@@ -263,7 +290,9 @@ def fit_mixer(docs: DataFrame) -> ContextMixer:
     # Every task sends whole tables, so there are no more tasks than keep the cluster busy.
     tasks = 2 * context.defaultParallelism
     aside = hashed_share(F.coalesce("text", F.lit("")), ASIDE)
-    counted = lambda rows: rows.select("text").coalesce(tasks).mapInPandas(_count_halves, "slice int, counts binary")
+    # Python holds texts as bytes, since its strings take up to four bytes for each character.
+    texts = F.col("text").cast("binary").alias("text")
+    counted = lambda rows: rows.select(texts).coalesce(tasks).mapInPandas(_count_halves, "slice int, counts binary")
     added = lambda slices: slices.repartition("slice").mapInPandas(_add_slices, "slice int, counts binary, lean binary")
     main = stored(added(counted(docs.where(~aside))), "context-counts")
     start = context.broadcast(_mixer_of(main))
@@ -273,7 +302,7 @@ def fit_mixer(docs: DataFrame) -> ContextMixer:
         if size := mixer.learn(_encoded(batches)):
             yield pd.DataFrame({"size": [size], "weights": [mixer.weights.tobytes()], "map": [mixer.map.tobytes()]})
 
-    learned = docs.where(aside).select("text").coalesce(tasks).mapInPandas(learn, "size bigint, weights binary, map binary").toPandas()
+    learned = docs.where(aside).select(texts).coalesce(tasks).mapInPandas(learn, "size bigint, weights binary, map binary").toPandas()
     mixer = _mixer_of(added(main.select("slice", "counts").unionByName(counted(docs.where(aside)))))
     if len(learned):
         mean = lambda column, like: np.average([np.frombuffer(x, np.float32) for x in learned[column]], axis=0, weights=learned["size"]).astype(np.float32).reshape(like.shape)
@@ -294,13 +323,17 @@ def score_texts(docs: DataFrame, held_fold: int = 1) -> DataFrame:
     held = F.coalesce(fold_of(F.col("doc_id")) == held_fold, F.lit(False))
     mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(docs.where(~held)))
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, score double, bits_per_byte double, numbers binary, first int, words array<string>, learned array<bigint>, group_id bigint"
-    groups = docs.select("doc_id", "text", held.alias("held_out")).mapInPandas(lambda batches: _numbered(batches, mixer.value), schema)
+    groups = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held.alias("held_out")).mapInPandas(lambda batches: _numbered(batches, mixer.value), schema)
     groups = stored(groups, "numbered-texts")
     counted = F.transform("words", lambda w, i: F.struct((F.col("first") + i).alias("number"), w.alias("word"), F.get("learned", i).alias("learned")))
     lists = groups.where("words IS NOT NULL").select("group_id", F.explode_outer(counted).alias("w")).select(F.col("group_id").alias("table_id"), "w.*")
-    words = stored(lists.groupBy("word").agg(F.sum("learned").alias("learned")), "word-counts")
-    distinct, total = words.agg(F.count_if(F.col("learned") > 0), F.coalesce(F.sum("learned"), F.lit(0))).first()
-    looked_up = lists.select("table_id", "number", "word").join(words, "word").select("table_id", "number", "learned")
+    # A word stands once in each table, so the first table that learned it counts it as a distinct word.
+    word = Window.partitionBy("word")
+    first = F.min(F.when(F.col("learned") > 0, F.col("table_id"))).over(word)
+    words = lists.select("table_id", "number", F.col("learned").alias("own"), F.sum("learned").over(word).alias("learned"), (F.col("table_id") == first).alias("is_first"))
+    words = stored(words, "word-counts")
+    distinct, total = words.agg(F.count_if("is_first"), F.coalesce(F.sum("own"), F.lit(0))).first()
+    looked_up = words.select("table_id", "number", "learned")
 
     def add_up(texts: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         learned = table.sort_values("number")["learned"].to_numpy()

@@ -76,6 +76,14 @@ def test_mixer_gives_probabilities():
     assert mixer.score([b"ab", b"c"])[0] == pytest.approx(mixer.score([b"ab"])[0])
 
 
+def test_texts_are_read_in_blocks_that_fit_a_cache():
+    texts = [prose(k, 1 + 97 * k % 400).encode() for k in range(200)]
+    small, large = list(lm_scoring._blocks(texts)), list(lm_scoring._blocks(texts, 10**9))
+    assert len(large) == 1 and max(len(data) for _, data, _ in small) < 2 * lm_scoring.STEP + max(map(len, texts)) + 1
+    for i in range(3):
+        assert np.array_equal(np.concatenate([block[i] for block in small], axis=-1), large[0][i])
+
+
 def test_leanings_follow_the_bits_of_half_bytes():
     counts = np.zeros((1, 16))
     counts[0, [0b0101, 0b0111]] = 3, 1
