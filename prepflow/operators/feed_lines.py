@@ -43,10 +43,12 @@ FEED_LINES_SCHEMA = T.StructType(
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``line_class`` ('record', 'blank', 'not_json', 'not_object') and the cleaned text."""
-    return lines.withColumn("_clean", clean_line(value_col)).withColumn(
-        "line_class", line_class("_clean")
-    )
+    """Add ``line_class`` ('record', 'blank', 'not_json', 'not_object') and the cleaned text.
+
+    Lines that have a ``line_class`` keep it, so stored lines are checked once for all that is made of them.
+    """
+    cleaned = lines.withColumn("_clean", clean_line(value_col))
+    return cleaned if "line_class" in lines.columns else cleaned.withColumn("line_class", line_class("_clean"))
 
 
 def parse_records(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prepflow.functions.json_lines import RECORD, clean_line, line_class
-from prepflow.operators.feed_lines import FEED_LINES_SCHEMA, LINE_KEY, parse_records, quarantine_lines
+from prepflow.operators.feed_lines import FEED_LINES_SCHEMA, LINE_KEY, classify_lines, parse_records, quarantine_lines
 from prepflow.plans.etl import utc_date
 from prepflow.plans.tables import OUTPUT_COLUMNS, with_minutes
 from prepflow.sinks.parquet import overwrite_partitions
@@ -68,12 +68,16 @@ def _start(
     outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]],
     available_now: bool,
     max_files_per_trigger: int | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> StreamingQuery:
-    """Write a function of every batch's new lines to each output path, partitioned by the given columns and the batch."""
+    """Write a function of every batch's new lines to each output path, partitioned by the given columns and the batch.
+
+    ``prepare`` adds to the new lines what several outputs need, once for all of them.
+    """
     keys = f"{checkpoint}-keys"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = new_lines(batch, batch_id, keys).persist()
+        lines = prepare(new_lines(batch, batch_id, keys)).persist()
         made = {path: (of(lines.drop("fetch_date")), columns) for path, (of, columns) in outputs.items()}
         # Each file holds the keys of a few dates, so that later batches pass over the others by their statistics.
         stored = lines.select(*LINE_KEY, "fetch_date").repartitionByRange("fetch_date", *LINE_KEY)
@@ -119,8 +123,11 @@ def start_ingest(
         records = parse_records(lines, keep=("source_id", "fetch_id", "line_no"))
         return with_minutes(records, on_invalid=on_invalid).drop("total").withColumn("date_of_execution", F.lit(date))
 
+    def classified(lines: DataFrame) -> DataFrame:
+        return classify_lines(lines).drop("_clean")
+
     outputs = {target: (recipes, ["difficulty"]), quarantine: (quarantine_lines, [])}
-    return _start(spark, source_dir, checkpoint, outputs, available_now, max_files_per_trigger)
+    return _start(spark, source_dir, checkpoint, outputs, available_now, max_files_per_trigger, classified)
 
 
 def difficulty_deltas(batch: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from prepflow.operators.feed_lines import quarantine_lines
 from prepflow.plans import current, etl, history_reports, versions
 from prepflow.plans.tables import HISTORY_SCHEMA
 from prepflow.sinks.archive import ARCHIVE_SCHEMA, archive_lines, read_archive
 from prepflow.sinks.catalog import append_table, ensure_external_table
-from prepflow.streaming import start_dedup
-from prepflow.streaming.feed_stream import date_spans
+from prepflow.streaming import feed_stream, start_dedup, start_ingest
+from prepflow.streaming.feed_stream import date_spans, read_ingested
 
 OLD, NEW = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -79,6 +80,30 @@ def test_stream_drops_repeats_of_any_earlier_batch(spark, scratch):
         assert seen == [[1], [1, 2], [1, 2, 3], [1, 2, 3]][i]
 
 
+def test_stream_classifies_each_new_line_once(spark, scratch, monkeypatch):
+    # Made-up lines, several of them malformed on purpose.
+    values = ['{"name":"a","cookTime":"PT5M","prepTime":"PT5M"}', "", None, '[{"name":"b"}]', '{"name":"c', '\ufeff{"name":null}\r', '{"name":"a"} x']
+    lines = [(1, 1, n, dt.datetime(2024, 1, 1), value) for n, value in enumerate(values)]
+    schema = "source_id bigint, fetch_id bigint, line_no int, fetched_at timestamp, value string"
+    plans = []
+
+    def watched(stored):
+        # The plan over the stored lines, without the one that made them.
+        bad = quarantine_lines(stored)
+        plans.append(bad._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+        return bad
+
+    monkeypatch.setattr(feed_stream, "quarantine_lines", watched)
+    for i, batch in enumerate([lines[:5], [*lines[2:], lines[0]]]):
+        spark.createDataFrame(batch, schema).write.parquet(f"{scratch}/in/{i}")
+        paths = [f"{scratch}/{x}" for x in ("out", "bad", "progress")]
+        start_ingest(spark, f"{scratch}/in/*/*.parquet", *paths, run_date="2025-01-15").awaitTermination()
+    assert len(plans) == 2 and not any("parseJson" in plan for plan in plans)
+    assert sorted((r.line_no, r.name, r.difficulty) for r in read_ingested(spark, f"{scratch}/out").collect()) == [(0, "a", "easy"), (5, None, "unknown")]
+    bad = sorted((r.line_no, r.value, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect())
+    assert bad == [(n, values[n], reason) for n, reason in ((2, "not_json"), (3, "not_object"), (4, "not_json"), (6, "not_json"))]
+
+
 def test_table_with_odd_nested_names(spark, scratch):
     rows = spark.sql("SELECT named_struct('a b', array(named_struct('c-d', 1))) AS s, 'easy' AS difficulty")
     spark.sql("DROP TABLE IF EXISTS nesteddb.t")
