@@ -62,6 +62,11 @@ def clean_line(col: Column | str) -> Column:
     return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
+def is_blank(clean: Column | str) -> Column:
+    """Whether a cleaned line holds JSON white space only; told without parsing it."""
+    return F.btrim(_as_col(clean), F.lit(JSON_WHITESPACE)) == ""
+
+
 def line_class(clean: Column | str) -> Column:
     """'blank', 'record', 'not_json' or 'not_object' for a cleaned line."""
     text = _as_col(clean)

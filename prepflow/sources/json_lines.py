@@ -9,6 +9,8 @@ recursively and folder names are not taken as columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,13 @@ from prepflow.functions.json_lines import (
     RECORD,
     clean_line,
     decode_record,
+    is_blank,
     line_class,
 )
 
+# A field of an object type as printed by ``schema_of_variant``.
+_NAMED_TYPE = re.compile(r"(?:`(?P<quoted>(?:[^`]|``)*)`|(?P<plain>[^:`]*)): *(?P<type>.*)", re.DOTALL)
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of the text files below ``path`` as ``value``, split on line feeds only."""
@@ -76,74 +82,38 @@ def _variant_type_to_spark(text: str) -> T.DataType:
 
 
 def _split_fields(inner: str) -> list[tuple[str, str]]:
-    """Split ``a: T1, b: OBJECT<...>`` at top-level commas into (name, type)."""
-    out, depth, start = [], 0, 0
-    pieces = []
+    """Split ``a: T1, b: OBJECT<...>`` at top-level commas into (name, type); names in backticks may hold any character."""
+    pieces, depth, start, quoted = [], 0, 0, False
     for i, ch in enumerate(inner):
-        if ch == "<":
+        if ch == "`":
+            quoted = not quoted
+        elif quoted:
+            continue
+        elif ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             pieces.append(inner[start:i])
             start = i + 1
     if inner[start:].strip():
         pieces.append(inner[start:])
-    for piece in pieces:
-        name, _, typ = piece.partition(":")
-        name = name.strip()
-        if name.startswith("`") and name.endswith("`"):
-            name = name[1:-1].replace("``", "`")
-        out.append((name, typ.strip()))
-    return out
+    found = [_NAMED_TYPE.fullmatch(piece.strip()) for piece in pieces]
+    return [(m["plain"] if m["quoted"] is None else m["quoted"].replace("``", "`"), m["type"]) for m in found]
 
 
 def infer_record_schema(spark: SparkSession, records: DataFrame, clean_col: str = "_clean") -> T.StructType:
     """Schema of the JSON objects in ``records`` (one aggregate pass over the data).
 
-    Per top-level key the value types are collected and merged with a distributed
-    aggregate; a key whose values are all objects becomes a struct, all
+    The types of whole records are merged where they are read.  A key whose
+    values are all objects becomes a struct, all
     arrays an array, all integers ``bigint``, all numbers ``double``, all
     booleans ``boolean``, and any mixture or null-only key a string.  Keys are
     sorted by name.
     """
-    typed = records.select(F.try_parse_json(F.col(clean_col)).alias("v")).selectExpr(
-        "inline(transform(map_entries(cast(v AS map<string, variant>)), e -> struct(e.key AS k, e.value AS v, schema_of_variant(e.value) AS t)))"
-    )
-    per_key = typed.groupBy("k").agg(F.collect_set("t").alias("types"), F.schema_of_variant_agg("v").alias("merged")).collect()
-    fields = []
-    for key, types, merged in per_key:
-        kinds = {_kind(t) for t in types} - {"null"}
-        if kinds in ({"object"}, {"array"}):
-            dtype = _variant_type_to_spark(merged)
-        elif kinds == {"integer"}:
-            dtype = T.LongType()
-        elif kinds in ({"number"}, {"integer", "number"}):
-            dtype = T.DoubleType()
-        elif kinds == {"boolean"}:
-            dtype = T.BooleanType()
-        else:
-            dtype = T.StringType()
-        fields.append(T.StructField(key, dtype, True))
-    fields.sort(key=lambda f: f.name)
-    return T.StructType(fields)
-
-
-def _kind(variant_type: str) -> str:
-    t = variant_type.upper()
-    if t.startswith("OBJECT"):
-        return "object"
-    if t.startswith("ARRAY"):
-        return "array"
-    if t in ("BIGINT", "INT", "SMALLINT", "TINYINT"):
-        return "integer"
-    if t.startswith("DECIMAL") or t in ("DOUBLE", "FLOAT"):
-        return "number"
-    if t == "BOOLEAN":
-        return "boolean"
-    if t == "VOID":
-        return "null"
-    return "string"
+    merged = records.agg(F.schema_of_variant_agg(F.try_parse_json(F.col(clean_col)))).first()[0]
+    schema = _variant_type_to_spark(merged)
+    return schema if isinstance(schema, T.StructType) else T.StructType()
 
 
 def read_json_lines_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -153,7 +123,7 @@ def read_json_lines_inferred(spark: SparkSession, path: str | list[str]) -> Data
     ``_corrupt_record`` holding the line as read; records have it NULL.
     """
     lines = read_lines(spark, path).withColumn("_clean", clean_line("value"))
-    classified = lines.withColumn("_class", line_class("_clean")).where(F.col("_class") != "blank")
+    classified = lines.where(~is_blank("_clean")).withColumn("_class", line_class("_clean"))
     schema = infer_record_schema(spark, classified.where(F.col("_class") == RECORD))
     decoded = classified.select(
         F.when(F.col("_class") == RECORD, decode_record("_clean", schema)).alias("_rec"),

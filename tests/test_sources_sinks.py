@@ -64,6 +64,29 @@ def test_a_schema_is_inferred_in_one_pass(spark):
     assert read.value == len(made_up)
 
 
+def test_schema_of_odd_names_and_mixed_values(spark):
+    # Made-up records with awkward keys.
+    made_up = [
+        '{"A":true,"a":1,"k:<,`x (y":[1],"mixed":{"b":1},"none":null,"big":12345678901234567890,"in":{"w":1.5}}',
+        '{"a":null,"k:<,`x (y":[null],"mixed":"s","none":null,"":"empty","in":{"w":2,"v,:":[]}}',
+        "{}",
+    ]
+    records = spark.createDataFrame([(x,) for x in made_up], "_clean string")
+    found = {f.name: f.dataType.simpleString() for f in infer_record_schema(spark, records)}
+    assert found == {
+        "": "string", "A": "boolean", "a": "bigint", "big": "double", "in": "struct<v,::array<string>,w:double>",
+        "k:<,`x (y": "array<bigint>", "mixed": "string", "none": "string",
+    }
+    assert list(found) == sorted(found)
+    assert infer_record_schema(spark, records.where("false")).fields == []
+
+
+def test_inferred_scan_drops_blank_lines_without_parsing(spark, jsonl):
+    plan = read_json_lines_inferred(spark, jsonl)._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Filter ")
+    assert "parseJson" in above and below and "parseJson" not in below
+
+
 def test_inferred_scan_keeps_malformed_lines(spark, jsonl):
     df = read_json_lines_inferred(spark, jsonl)
     assert df.columns[-1] == "_corrupt_record"
