Merge recipe versions with fewer shuffles

Symptom: current_recipes_scd2 shuffled 441 MB for 0.06 GB of tables.
Evidence: all parsed feed lines were shuffled to drop repeated ones (86 MB) and then again by url to find the newest of each (66 MB), which copies cannot change. Each of the two merges compared whole rows by shuffling them by all their columns, although the stored versions were already dealt out by url, and then once more to drop repeated rows.
Fix: the newest records are taken straight from the parsed lines, so copies go in the tasks that read them. A merge joins updates and stored versions by url, and compares their values and drops repeated updates there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 635 -> 505 s, shuffle 4.60 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 310 -> 210 MB; at 6 GB of input CPU 2118 -> 1784 s, shuffle 28.58 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 8.02 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 386 -> 419 MB; with hot keys, at 1 GB of input CPU 618 -> 525 s, shuffle 5.27 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 310 -> 214 MB.

@@ -87,11 +87,13 @@ def feed_records(
     keep: Sequence[str] = ORIGIN_COLUMNS,
     fields: Sequence[str] = RECIPE_FIELDS,
     where: Column | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """Distinct record lines of the archive, decoded: parse first, then de-duplicate.
 
     ``where``, a condition on the decoded fields, is applied before the
-    de-duplicating shuffle, so rows it drops are never moved.
+    de-duplicating shuffle, so rows it drops are never moved.  ``repeats`` keeps
+    the copies of a line, for jobs whose result they do not change, and needs no shuffle.
     """
     key_cols = list(dict.fromkeys([*LINE_KEY, *keep]))
     parsed = parse_records(lines, keep=key_cols, fields=fields)
@@ -100,7 +102,7 @@ def feed_records(
     # Copies of a line are equal in every column, so a distinct over the kept
     # columns (key included) removes them; grouping on the values themselves
     # runs as a hash aggregate, with no sort.
-    return parsed.distinct().select(*keep, *fields)
+    return (parsed if repeats else parsed.distinct()).select(*keep, *fields)
 
 
 def line_report_classes(lines: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def merge_current(spark: SparkSession, path: str, updates: DataFrame) -> None:
 
 def newest_feed_versions(spark: SparkSession, lines: DataFrame, run_date: str) -> DataFrame:
     """Per url with a record in the archive: its newest record (fetched_at, fetch_id, line_no)."""
-    rows = replay_output(spark, lines).withColumn("date_of_execution", F.lit(run_date).cast("date"))
+    # Copies of a line do not change which record is the newest.
+    rows = replay_output(spark, lines, repeats=True).withColumn("date_of_execution", F.lit(run_date).cast("date"))
     rows = rows.where(F.col("url").isNotNull())
     latest = latest_per_key(
         rows.select("fetched_at", "fetch_id", "line_no", *OUTPUT_COLUMNS),

@@ -256,9 +256,12 @@ def load_run(
     replace_runs(stamped, target, df.sparkSession.range(1).select(F.lit(date).alias("date_of_execution")))
 
 
-def replay_output(spark: SparkSession, lines: DataFrame, on_invalid: str = "null") -> DataFrame:
-    """Transformed rows of the distinct archive records, with their origin columns, without run date."""
-    records = feed_records(lines)
+def replay_output(spark: SparkSession, lines: DataFrame, on_invalid: str = "null", repeats: bool = False) -> DataFrame:
+    """Transformed rows of the distinct archive records, with their origin columns, without run date.
+
+    ``repeats`` keeps the copies of repeated lines (see :func:`feed_records`).
+    """
+    records = feed_records(lines, repeats=repeats)
     return with_minutes(records, on_invalid=on_invalid).drop("total")
 
 

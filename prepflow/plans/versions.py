@@ -52,9 +52,15 @@ def merge_versions(spark: SparkSession, path: str, updates: DataFrame, run_date:
     date = F.lit(run_date).cast("date")
     updates = updates.where("url IS NOT NULL").select(*VALUES)
     stored = read_units(spark, path, _STORED, "valid_from")
-    before = latest_per_key(stored.where(F.col("valid_from") < date), ["url"], ["valid_from"]).select(*VALUES)
+    before = latest_per_key(stored.where(F.col("valid_from") < date), ["url"], ["valid_from"])
+    # Joined by url alone, both sides stay as they are dealt out for every step up to the write.
+    compared = updates.join(before.select("url", F.struct(*VALUES).alias("before")), "url", "left")
+    changed = compared.where(~F.struct(*VALUES).eqNullSafe(F.col("before"))).select(*VALUES)
+    # A repeated update counts once.  Numbering equal rows takes one sort; a distinct would hold them in two hash maps.
+    equal = Window.partitionBy(*VALUES).orderBy("url")
+    changed = changed.withColumn("copy", F.row_number().over(equal)).where("copy = 1").drop("copy")
     others = stored.where(F.col("valid_from") == date).join(updates.select("url"), "url", "left_anti").select(*VALUES)
-    opened = updates.subtract(before).union(others).withColumn("valid_from", date)
+    opened = changed.union(others).withColumn("valid_from", date)
     replace_units(opened, path, "valid_from", units=spark.range(1).select(date.alias("valid_from")))
 
 

@@ -124,6 +124,28 @@ def test_versions_open_close_and_return(spark, scratch):
         assert {(r.url, r.cookTime, r.valid_from, r.valid_to) for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_merged_versions_of_odd_updates(spark, scratch):
+    versions.create_versions(_rows(spark, ("a", 1, "easy", OLD), ("b", None, None, OLD), ("c", 3, "easy", OLD)), scratch)
+    # Made-up updates: a repeated row, one without a url, an unchanged one with NULLs, and a value that became NULL.
+    updates = _rows(spark, ("a", 2, "easy", None), ("a", 2, "easy", None), (None, 5, "easy", None), ("b", None, None, None), ("c", None, "easy", None))
+    for merged in (updates, updates, updates.where("false")):
+        versions.merge_versions(spark, scratch, merged, NEW)
+        rows = versions.read_versions(spark, scratch).collect()
+        assert sorted((r.url, r.cookTime, r.valid_from, r.valid_to) for r in rows if r.cookTime) == [("a", 1, OLD, NEW), ("a", 2, NEW, None), ("c", 3, OLD, NEW)]
+        assert sorted((r.url, r.valid_from, r.valid_to) for r in rows if not r.cookTime) == [("b", OLD, None), ("c", NEW, None)]
+
+
+def test_newest_feed_versions_move_rows_once(spark):
+    # Made-up lines, one of them delivered twice, one malformed and one missing.
+    record = lambda url, name: f'{{"url":{url},"name":"{name}"}}'
+    values = [record('"u"', "old"), record('"u"', "new"), record('"u"', "new"), record("null", "x"), record('"v"', "only"), '{"url":"v"', None]
+    lines = [(1, 1 + min(n, 1), n - (n == 2), dt.datetime(2024, 1, 1 + min(n, 1)), value) for n, value in enumerate(values)]
+    schema = "source_id bigint, fetch_id bigint, line_no int, fetched_at timestamp, value string"
+    newest = current.newest_feed_versions(spark, spark.createDataFrame(lines, schema), "2025-01-15")
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.url, r.name) for r in newest.collect()) == [("u", "new"), ("v", "only")]
+
+
 def test_stream_stores_keys_in_one_file_per_date(spark, scratch):
     lines = [(1, n, n, dt.datetime(2024, 1, 1 + n % 3), f"line {n}") for n in range(60)]
     schema = "source_id bigint, fetch_id bigint, line_no int, fetched_at timestamp, value string"
